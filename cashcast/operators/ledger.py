@@ -180,9 +180,7 @@ def prepare_inputs(invoices_raw: DataFrame, payments_raw: DataFrame, s: Settings
     valid_inv = normalize_invoices(inv_tagged.filter(F.col(QUARANTINE_REASON).isNull()))
     inv_quarantine = inv_tagged.filter(F.col(QUARANTINE_REASON).isNotNull())
 
-    known = inv.select(F.col("id").alias("invoice_id"), F.lit(True).alias("_known")).dropDuplicates(
-        ["invoice_id"]
-    )
+    known = inv.select(F.col("id").alias("invoice_id"), F.lit(True).alias("_known"))
     pay_checks = ck.payment_checks()
     pay_tagged = pay.join(known, "invoice_id", "left").withColumn(
         QUARANTINE_REASON,
@@ -343,7 +341,7 @@ class Ledger:
     inputs: PreparedInputs
     joined: JoinedPayments
     cumulative: DataFrame
-    rows: DataFrame  # the ledger with LEDGER_COLUMNS
+    rows: DataFrame  # the ledger: LEDGER_COLUMNS plus payment_seq, which orders same-day rows
 
     @property
     def report_parts(self) -> list[tuple[DataFrame, int]]:
@@ -362,5 +360,5 @@ def build_ledger(invoices_raw: DataFrame, payments_raw: DataFrame, s: Settings =
     prepared = prepare_inputs(invoices_raw, payments_raw, s)
     joined = join_payments(prepared.kept_invoices, prepared.kept_payments)
     cum = cumulative_paid(joined.rows)
-    rows = ledger_from_cumulative(cum).select(*LEDGER_COLUMNS)
+    rows = ledger_from_cumulative(cum).select(*LEDGER_COLUMNS, "payment_seq")
     return Ledger(inputs=prepared, joined=joined, cumulative=cum, rows=rows)

@@ -26,7 +26,7 @@ def _ledger(spark: SparkSession, data_dir: str, s: Settings = DEFAULTS) -> lg.Le
 
 def build_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running payment ledger: one row per invoice and kept payment date."""
-    return _ledger(spark, data_dir).rows
+    return _ledger(spark, data_dir).rows.select(*lg.LEDGER_COLUMNS)
 
 
 def ledger_filter_report(spark: SparkSession, data_dir: str) -> DataFrame:

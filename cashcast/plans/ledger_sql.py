@@ -19,10 +19,17 @@ def clip(x: str, lo: int, hi: int) -> str:
 
 ORDER = "PARTITION BY invoice_id ORDER BY transaction_date, payment_seq, payment_id"
 
-# Deduplicated, checked, rule-filtered inputs, the joined rows and the ledger.
-LEDGER_CTES = f"""
-WITH inv AS (SELECT DISTINCT * FROM invoices),
-pay AS (SELECT * FROM invoice_payments QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY received_at) = 1),
+
+
+def ledger_ctes(payments: str = "SELECT * FROM invoice_payments") -> str:
+    """Deduplicated, checked, rule-filtered inputs, the joined rows and the ledger, as CTEs.
+
+    ``payments`` is the query giving the payment rows the ledger is built on.
+    """
+    return f"""
+WITH pay_src AS ({payments}),
+inv AS (SELECT DISTINCT * FROM invoices),
+pay AS (SELECT * FROM pay_src QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY received_at) = 1),
 inv_valid AS (
   SELECT id AS invoice_id, due_date, invoice_date, status, amount_inv AS amount, currency, company_id, customer_id,
          CASE WHEN status = 'OPEN' THEN NULL ELSE cleared_date END AS cleared_date,
@@ -89,6 +96,9 @@ ledger AS (SELECT * FROM w3
        QUALIFY coalesce(lag(amount_pmt_pct_cum) OVER ({ORDER}) <> amount_pmt_pct_cum, true))
 """
 
+
+LEDGER_CTES = ledger_ctes()
+
 LEDGER_SELECT = """invoice_id, company_id, customer_id, currency, status, invoice_date, due_date, cleared_date,
   invoice_month, months_allowed, transaction_date, final_date_open, payment_id, amount_inv, amount_pmt,
   root_exchange_rate_value_inv, root_exchange_rate_value_pmt, converted_amount_inv, converted_amount_pmt,
