@@ -11,7 +11,7 @@ a one-row aggregate joined back as a broadcast scalar.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -147,22 +147,77 @@ def payment_rules() -> list[Rule]:
     return [("Missing Amount", F.col("amount").isNull())]
 
 
-@dataclass
 class PreparedInputs:
-    """Deduplicated, checked and rule-filtered inputs with their audit tables."""
-
-    invoices: DataFrame  # distinct invoice rows, raw columns
-    payments: DataFrame  # distinct payments, raw columns
-    valid_invoices: DataFrame  # normalized, passing every invoice check
-    valid_payments: DataFrame  # passing every payment check, invoice known
-    kept_invoices: DataFrame  # valid and hit by no invoice rule
-    kept_payments: DataFrame  # valid with an amount
-    invoice_quarantine: DataFrame
-    payment_quarantine: DataFrame
-    payment_report: DataFrame
-    invoice_report: DataFrame
-    n_payment_rules: int
-    n_invoice_rules: int
+    """Deduplicated, checked and rule-filtered inputs with their audit tables.
+
+    Every table is built on first use, so a job pays only for the plans it
+    actually reads.
+    """
+
+    def __init__(self, invoices_raw: DataFrame, payments_raw: DataFrame, s: Settings = DEFAULTS):
+        self._invoices_raw = invoices_raw
+        self._payments_raw = payments_raw
+        self.payment_rules = payment_rules()
+        self.invoice_rules = invoice_rules(s)
+        self.n_payment_rules = len(self.payment_rules)
+        self.n_invoice_rules = len(self.invoice_rules)
+
+    @cached_property
+    def invoices(self) -> DataFrame:
+        """Distinct invoice rows, raw columns."""
+        return distinct_invoices(self._invoices_raw)
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        """Distinct payments, raw columns."""
+        return distinct_payments(self._payments_raw)
+
+    @cached_property
+    def _invoices_tagged(self) -> DataFrame:
+        return self.invoices.withColumn(QUARANTINE_REASON, ck.failed_check(ck.invoice_checks()))
+
+    @cached_property
+    def _payments_tagged(self) -> DataFrame:
+        known = self.invoices.select(F.col("id").alias("invoice_id"), F.lit(True).alias("_known"))
+        reason = F.coalesce(
+            ck.failed_check(ck.payment_checks()),
+            F.when(F.col("_known").isNull(), F.lit("orphan_payment")),
+        )
+        return self.payments.join(known, "invoice_id", "left").withColumn(QUARANTINE_REASON, reason)
+
+    @cached_property
+    def valid_invoices(self) -> DataFrame:
+        """Normalized invoices passing every invoice check."""
+        return normalize_invoices(self._invoices_tagged.filter(F.col(QUARANTINE_REASON).isNull()))
+
+    @cached_property
+    def valid_payments(self) -> DataFrame:
+        """Payments passing every payment check whose invoice exists."""
+        return self._payments_tagged.filter(F.col(QUARANTINE_REASON).isNull()).drop("_known", QUARANTINE_REASON)
+
+    @cached_property
+    def kept_invoices(self) -> DataFrame:
+        return apply_rules(self.valid_invoices, self.invoice_rules)
+
+    @cached_property
+    def kept_payments(self) -> DataFrame:
+        return apply_rules(self.valid_payments, self.payment_rules)
+
+    @cached_property
+    def invoice_quarantine(self) -> DataFrame:
+        return self._invoices_tagged.filter(F.col(QUARANTINE_REASON).isNotNull())
+
+    @cached_property
+    def payment_quarantine(self) -> DataFrame:
+        return self._payments_tagged.filter(F.col(QUARANTINE_REASON).isNotNull()).drop("_known")
+
+    @cached_property
+    def payment_report(self) -> DataFrame:
+        return rule_report(self.valid_payments, self.payment_rules, "Pre-processing", "payments")
+
+    @cached_property
+    def invoice_report(self) -> DataFrame:
+        return rule_report(self.valid_invoices, self.invoice_rules, "Pre-processing", "invoices")
 
 
 def orphan_payments(payments: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -172,42 +227,7 @@ def orphan_payments(payments: DataFrame, invoices: DataFrame) -> DataFrame:
 
 
 def prepare_inputs(invoices_raw: DataFrame, payments_raw: DataFrame, s: Settings = DEFAULTS) -> PreparedInputs:
-    inv = distinct_invoices(invoices_raw)
-    pay = distinct_payments(payments_raw)
-
-    inv_checks = ck.invoice_checks()
-    inv_tagged = inv.withColumn(QUARANTINE_REASON, ck.failed_check(inv_checks))
-    valid_inv = normalize_invoices(inv_tagged.filter(F.col(QUARANTINE_REASON).isNull()))
-    inv_quarantine = inv_tagged.filter(F.col(QUARANTINE_REASON).isNotNull())
-
-    known = inv.select(F.col("id").alias("invoice_id"), F.lit(True).alias("_known"))
-    pay_checks = ck.payment_checks()
-    pay_tagged = pay.join(known, "invoice_id", "left").withColumn(
-        QUARANTINE_REASON,
-        F.coalesce(
-            ck.failed_check(pay_checks),
-            F.when(F.col("_known").isNull(), F.lit("orphan_payment")),
-        ),
-    )
-    valid_pay = pay_tagged.filter(F.col(QUARANTINE_REASON).isNull()).drop("_known", QUARANTINE_REASON)
-    pay_quarantine = pay_tagged.filter(F.col(QUARANTINE_REASON).isNotNull()).drop("_known")
-
-    p_rules = payment_rules()
-    i_rules = invoice_rules(s)
-    return PreparedInputs(
-        invoices=inv,
-        payments=pay,
-        valid_invoices=valid_inv,
-        valid_payments=valid_pay,
-        kept_invoices=apply_rules(valid_inv, i_rules),
-        kept_payments=apply_rules(valid_pay, p_rules),
-        invoice_quarantine=inv_quarantine,
-        payment_quarantine=pay_quarantine,
-        payment_report=rule_report(valid_pay, p_rules, "Pre-processing", "payments"),
-        invoice_report=rule_report(valid_inv, i_rules, "Pre-processing", "invoices"),
-        n_payment_rules=len(p_rules),
-        n_invoice_rules=len(i_rules),
-    )
+    return PreparedInputs(invoices_raw, payments_raw, s)
 
 
 def _joined_rows(kept_invoices: DataFrame, kept_payments: DataFrame) -> DataFrame:
@@ -259,52 +279,79 @@ _PAYMENT_SIDE = [
 ]
 
 
-@dataclass
-class JoinedPayments:
-    rows: DataFrame  # one row per invoice and kept payment; unpaid invoices once, dated horizon
-    horizon: DataFrame  # one row: latest joined transaction_date
-    quarantine: DataFrame  # joined payments failing the joined checks
-    checks: DataFrame  # (check, violations) of the joined checks
-
-
-def join_payments(kept_invoices: DataFrame, kept_payments: DataFrame) -> JoinedPayments:
+def join_payments(kept_invoices: DataFrame, kept_payments: DataFrame) -> "JoinedPayments":
     """Join kept invoices to kept payments and fix each invoice's last open date.
 
     Payments above their invoice or billed by another company are set aside;
     an invoice left with no payment keeps one row with null payment columns.
     """
-    raw = _joined_rows(kept_invoices, kept_payments)
-    good = F.col("payment_id").isNotNull() & F.col(QUARANTINE_REASON).isNull()
-    whole = ledger_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    n_good = F.count_if(good).over(whole)
-    first = F.row_number().over(ledger_order()) == 1
-    kept = raw.withColumn("_good", good).withColumn("_n_good", n_good).withColumn("_first", first)
-    kept = kept.filter(F.col("_good") | ((F.col("_n_good") == 0) & F.col("_first")))
-    for name in _PAYMENT_SIDE:
-        kept = kept.withColumn(name, F.when(F.col("_good"), F.col(name)))
-
-    horizon = kept.agg(F.max("transaction_date").alias("horizon"))
-    rows = kept.crossJoin(F.broadcast(horizon)).select(
-        *[c for c in kept.columns if not c.startswith("_") and c not in ("transaction_date", "company_id_pmt", "received_at", QUARANTINE_REASON)],
-        F.coalesce(F.col("transaction_date"), F.col("horizon")).alias("transaction_date"),
-        F.least(F.col("cleared_date"), F.col("horizon")).alias("final_date_open"),
-    )
-    quarantine = raw.filter(F.col("payment_id").isNotNull() & F.col(QUARANTINE_REASON).isNotNull())
-    checks = raw.agg(
-        F.count_if(F.col(QUARANTINE_REASON) == "payment_exceeds_invoice").alias("a"),
-        F.count_if(
-            F.col("payment_id").isNotNull()
-            & F.coalesce(F.col("company_id_pmt") != F.col("company_id"), F.lit(False))
-        ).alias("b"),
-    ).select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("payment_exceeds_invoice").alias("check"), F.col("a").alias("violations")),
-                F.struct(F.lit("company_mismatch").alias("check"), F.col("b").alias("violations")),
+    return JoinedPayments(_joined_rows(kept_invoices, kept_payments))
+
+
+class JoinedPayments:
+    """The invoice-payment join and the tables derived from it, built on first use."""
+
+    def __init__(self, raw: DataFrame):
+        self.raw = raw
+
+    @cached_property
+    def _kept(self) -> DataFrame:
+        good = F.col("payment_id").isNotNull() & F.col(QUARANTINE_REASON).isNull()
+        whole = ledger_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        flagged = self.raw.select(
+            "*",
+            good.alias("_good"),
+            F.count_if(good).over(whole).alias("_n_good"),
+            F.row_number().over(ledger_order()).alias("_rank"),
+        )
+        kept = flagged.filter(F.col("_good") | ((F.col("_n_good") == 0) & (F.col("_rank") == 1)))
+        payment_side = set(_PAYMENT_SIDE)
+        cols = [
+            F.when(F.col("_good"), F.col(c)).alias(c) if c in payment_side else F.col(c)
+            for c in self.raw.columns
+            if c not in ("company_id_pmt", "received_at", QUARANTINE_REASON)
+        ]
+        return kept.select(*cols)
+
+    @cached_property
+    def horizon(self) -> DataFrame:
+        """One row: the latest joined transaction date."""
+        return self._kept.agg(F.max("transaction_date").alias("horizon"))
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """One row per invoice and kept payment; unpaid invoices once, dated at the horizon."""
+        kept = self._kept
+        others = [c for c in kept.columns if c != "transaction_date"]
+        return kept.crossJoin(F.broadcast(self.horizon)).select(
+            *others,
+            F.coalesce(F.col("transaction_date"), F.col("horizon")).alias("transaction_date"),
+            F.least(F.col("cleared_date"), F.col("horizon")).alias("final_date_open"),
+        )
+
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        """Joined payments failing the joined checks, with the reason."""
+        return self.raw.filter(F.col("payment_id").isNotNull() & F.col(QUARANTINE_REASON).isNotNull())
+
+    @cached_property
+    def checks(self) -> DataFrame:
+        """``(check, violations)`` of the joined checks."""
+        mismatch = F.col("payment_id").isNotNull() & F.coalesce(
+            F.col("company_id_pmt") != F.col("company_id"), F.lit(False)
+        )
+        counts = self.raw.agg(
+            F.count_if(F.col(QUARANTINE_REASON) == "payment_exceeds_invoice").alias("a"),
+            F.count_if(mismatch).alias("b"),
+        )
+        return counts.select(
+            F.inline(
+                F.array(
+                    F.struct(F.lit("payment_exceeds_invoice").alias("check"), F.col("a").alias("violations")),
+                    F.struct(F.lit("company_mismatch").alias("check"), F.col("b").alias("violations")),
+                )
             )
         )
-    )
-    return JoinedPayments(rows=rows, horizon=horizon, quarantine=quarantine, checks=checks)
 
 
 def cumulative_paid(joined: DataFrame) -> DataFrame:
@@ -315,11 +362,11 @@ def cumulative_paid(joined: DataFrame) -> DataFrame:
     an unpaid invoice's single row has 0.
     """
     pct = F.col("amount_pmt") / F.col("amount_inv")
-    running = F.sum("amount_pmt_pct").over(
-        ledger_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return joined.withColumn("amount_pmt_pct", pct).withColumn(
-        "amount_pmt_pct_cum", F.coalesce(round_even(running, 4), F.lit(0.0))
+    running = F.sum(pct).over(ledger_order().rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return joined.select(
+        "*",
+        pct.alias("amount_pmt_pct"),
+        F.coalesce(round_even(running, 4), F.lit(0.0)).alias("amount_pmt_pct_cum"),
     )
 
 
@@ -327,28 +374,30 @@ def ledger_from_cumulative(cum: DataFrame) -> DataFrame:
     """Drop overpayments, then keep each date's last row, then each share's first row."""
     w = ledger_order()
     under = cum.filter(F.col("amount_pmt_pct_cum") <= 1)
-    last_of_day = under.withColumn(
-        "_keep", F.coalesce(F.lead("transaction_date").over(w) != F.col("transaction_date"), F.lit(True))
-    ).filter("_keep")
-    first_of_level = last_of_day.withColumn(
-        "_keep", F.coalesce(F.lag("amount_pmt_pct_cum").over(w) != F.col("amount_pmt_pct_cum"), F.lit(True))
-    ).filter("_keep").drop("_keep")
-    return first_of_level
+    last_of_day = F.coalesce(F.lead("transaction_date").over(w) != F.col("transaction_date"), F.lit(True))
+    day_rows = under.select("*", last_of_day.alias("_keep")).filter("_keep").drop("_keep")
+    first_of_level = F.coalesce(F.lag("amount_pmt_pct_cum").over(w) != F.col("amount_pmt_pct_cum"), F.lit(True))
+    return day_rows.select("*", first_of_level.alias("_keep")).filter("_keep").drop("_keep")
 
 
-@dataclass
 class Ledger:
-    inputs: PreparedInputs
-    joined: JoinedPayments
-    cumulative: DataFrame
-    rows: DataFrame  # the ledger: LEDGER_COLUMNS plus payment_seq, which orders same-day rows
-
-    @property
-    def report_parts(self) -> list[tuple[DataFrame, int]]:
-        return [
-            (self.inputs.payment_report, self.inputs.n_payment_rules),
-            (self.inputs.invoice_report, self.inputs.n_invoice_rules),
-        ]
+    """The ledger and every intermediate table of its build, each planned on first use."""
+
+    def __init__(self, inputs: PreparedInputs):
+        self.inputs = inputs
+
+    @cached_property
+    def joined(self) -> JoinedPayments:
+        return join_payments(self.inputs.kept_invoices, self.inputs.kept_payments)
+
+    @cached_property
+    def cumulative(self) -> DataFrame:
+        return cumulative_paid(self.joined.rows)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The ledger: LEDGER_COLUMNS plus payment_seq, which orders same-day rows."""
+        return ledger_from_cumulative(self.cumulative).select(*LEDGER_COLUMNS, "payment_seq")
 
     def report(self) -> DataFrame:
         """The ledger filter report: payment rules, then invoice rules."""
@@ -356,9 +405,5 @@ class Ledger:
 
 
 def build_ledger(invoices_raw: DataFrame, payments_raw: DataFrame, s: Settings = DEFAULTS) -> Ledger:
-    """Validate, clean and join the inputs into the running payment ledger."""
-    prepared = prepare_inputs(invoices_raw, payments_raw, s)
-    joined = join_payments(prepared.kept_invoices, prepared.kept_payments)
-    cum = cumulative_paid(joined.rows)
-    rows = ledger_from_cumulative(cum).select(*LEDGER_COLUMNS, "payment_seq")
-    return Ledger(inputs=prepared, joined=joined, cumulative=cum, rows=rows)
+    """Validate, clean and join the inputs into the running payment ledger (planned lazily)."""
+    return Ledger(prepare_inputs(invoices_raw, payments_raw, s))

@@ -11,7 +11,9 @@ from cashcast.config import DEFAULTS, Settings
 from cashcast.functions import draw_month, month_diff
 from cashcast.operators import checks as ck
 from cashcast.operators import ledger as lg
-from cashcast.operators.features import date_features, payment_state_as_of, remaining_share
+from cashcast.operators.features import date_features, remaining_share
+from cashcast.operators.training import outcome_candidates
+from cashcast.operators.features import payment_state_as_of as state_as_of
 from cashcast.sources.tables import (
     distinct_invoices,
     distinct_payments,
@@ -100,7 +102,7 @@ def open_positions(ledger: DataFrame, payments_raw: DataFrame) -> DataFrame:
     as_of = latest_payment_date(payments_raw)
     rows = ledger.filter(F.col("status") == F.lit("OPEN")).crossJoin(F.broadcast(as_of))
     rows = rows.filter(F.col("invoice_date") <= F.col("as_of"))
-    state = payment_state_as_of(rows, F.col("as_of")).withColumnRenamed("as_of", "forecast_date")
+    state = state_as_of(rows, F.col("as_of")).withColumnRenamed("as_of", "forecast_date")
     state = date_features(state, "forecast_date")
     remaining = remaining_share()
     return state.select(
@@ -144,7 +146,7 @@ def collected_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_state_on(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2020, 1, 1)) -> DataFrame:
     """Each invoice's last payment state known strictly before ``as_of``."""
     ledger = _ledger(spark, data_dir).rows
-    state = payment_state_as_of(ledger, F.lit(as_of), header=["invoice_id"])
+    state = state_as_of(ledger, F.lit(as_of), header=["invoice_id"])
     return state.select(
         "invoice_id",
         "as_of",
@@ -157,27 +159,19 @@ def payment_state_on(spark: SparkSession, data_dir: str, as_of: dt.date = dt.dat
     )
 
 
-def payment_state_as_of_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment state of every invoice just before 2020-01-01."""
     return payment_state_on(spark, data_dir)
 
 
-def features_as_of(ledger: DataFrame, forecast: str = "forecast_date") -> DataFrame:
-    """Predictors per invoice as of its own forecast date (a column of the ledger rows)."""
-    header = INVOICE_HEADER_WITH_DATES
-    state = payment_state_as_of(ledger, F.col(forecast), header=header + [forecast] if forecast not in header else header)
-    state = state.drop("as_of")
-    state = date_features(state, forecast)
-    return state.withColumn("remaining_inv_pct", remaining_share())
-
-
-INVOICE_HEADER_WITH_DATES = lg.INVOICE_HEADER + ["final_date_open"]
-
-
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictors for every invoice as of its invoice date, from earlier payments only."""
-    ledger = _ledger(spark, data_dir).rows.withColumn("forecast_date", F.col("invoice_date"))
-    feats = features_as_of(ledger)
+    """Predictors for every invoice as of its invoice date, from earlier payments only.
+
+    Any per-invoice date works the same way: pass its column to
+    :func:`cashcast.operators.training.outcome_candidates`.
+    """
+    ledger = _ledger(spark, data_dir).rows
+    feats = outcome_candidates(ledger, forecast="invoice_date")
     return feats.select(
         "invoice_id",
         "forecast_date",
@@ -190,6 +184,9 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+INVOICE_HEADER_WITH_DATES = lg.INVOICE_HEADER + ["final_date_open"]
+
+
 def end_state(ledger: DataFrame) -> DataFrame:
     """Each invoice's last ledger row with its final unpaid share."""
     header = INVOICE_HEADER_WITH_DATES

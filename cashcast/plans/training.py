@@ -75,7 +75,7 @@ def training_build(spark: SparkSession, data_dir: str, s: Settings = DEFAULTS) -
     return build_training(read_invoices(spark, data_dir), read_payments(spark, data_dir), s)
 
 
-def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model training table: one row per invoice with predictors, labels, weights and split."""
     return training_build(spark, data_dir).table
 
@@ -126,19 +126,19 @@ def company_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row weights giving every company the same total, summing to the row count."""
-    return training_set(spark, data_dir).select(
+    return build_training_set(spark, data_dir).select(
         "invoice_id", "company_id", "inv_pct_of_company_total", "inv_company_weight"
     )
 
 
 def collection_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months to the final state and the share collected per month."""
-    return training_set(spark, data_dir).select("invoice_id", "forecast_date", "month_collected", "collected_per_month")
+    return build_training_set(spark, data_dir).select("invoice_id", "forecast_date", "month_collected", "collected_per_month")
 
 
 def time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time-ordered folds and the split they define."""
-    return training_set(spark, data_dir).select("invoice_id", "forecast_date", "forecast_date_fold", "split")
+    return build_training_set(spark, data_dir).select("invoice_id", "forecast_date", "forecast_date_fold", "split")
 
 
 def feature_checks(outcomes: DataFrame, features: DataFrame) -> DataFrame:
@@ -199,5 +199,5 @@ def training_set_checks(table: DataFrame) -> DataFrame:
 
 def validate_training_set(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Checks of the finished training table."""
-    report = training_set_checks(training_set(spark, data_dir))
+    report = training_set_checks(build_training_set(spark, data_dir))
     return ck.raise_on_violations(report, "training set checks") if strict else report
