@@ -21,5 +21,11 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", max_rows
 
 
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a global (ungrouped) aggregate, which has exactly one row."""
-    return df.crossJoin(F.broadcast(one_row))
+    """Attach the columns of a global (ungrouped) aggregate, which has exactly one row.
+
+    The single row is broadcast and matched on a constant key, so each task
+    reads it locally and no row pairs are formed.
+    """
+    key = "_scalar_key"
+    side = F.broadcast(one_row.withColumn(key, F.lit(0)))
+    return df.withColumn(key, F.lit(0)).join(side, key, "inner").drop(key)

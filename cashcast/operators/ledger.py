@@ -21,6 +21,7 @@ from cashcast.functions import month_diff, month_start, round_even
 from cashcast.operators import checks as ck
 from cashcast.operators.rules import Rule, apply_rules, rule_report
 from cashcast.sources.tables import distinct_invoices, distinct_payments
+from cashcast.operators.joins import with_scalars
 
 LEDGER_COLUMNS = [
     "invoice_id",
@@ -323,7 +324,7 @@ class JoinedPayments:
         """One row per invoice and kept payment; unpaid invoices once, dated at the horizon."""
         kept = self._kept
         others = [c for c in kept.columns if c != "transaction_date"]
-        return kept.crossJoin(F.broadcast(self.horizon)).select(
+        return with_scalars(kept, self.horizon).select(
             *others,
             F.coalesce(F.col("transaction_date"), F.col("horizon")).alias("transaction_date"),
             F.least(F.col("cleared_date"), F.col("horizon")).alias("final_date_open"),

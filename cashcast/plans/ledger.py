@@ -14,6 +14,7 @@ from cashcast.operators import ledger as lg
 from cashcast.operators.features import date_features, remaining_share
 from cashcast.operators.training import outcome_candidates
 from cashcast.operators.features import payment_state_as_of as state_as_of
+from cashcast.operators.joins import with_scalars
 from cashcast.sources.tables import (
     distinct_invoices,
     distinct_payments,
@@ -100,7 +101,7 @@ def latest_payment_date(payments: DataFrame) -> DataFrame:
 def open_positions(ledger: DataFrame, payments_raw: DataFrame) -> DataFrame:
     """Open invoices as of the latest payment date with their unpaid share and due month."""
     as_of = latest_payment_date(payments_raw)
-    rows = ledger.filter(F.col("status") == F.lit("OPEN")).crossJoin(F.broadcast(as_of))
+    rows = with_scalars(ledger.filter(F.col("status") == F.lit("OPEN")), as_of)
     rows = rows.filter(F.col("invoice_date") <= F.col("as_of"))
     state = state_as_of(rows, F.col("as_of")).withColumnRenamed("as_of", "forecast_date")
     state = date_features(state, "forecast_date")
@@ -253,9 +254,10 @@ def check_source(
     """Raw row counts against expected counts, and raw invoices without a cleared date."""
     inv = read_invoices(spark, data_dir)
     pay = read_payments(spark, data_dir)
-    counts = inv.agg(
-        F.count(F.lit(1)).alias("inv_rows"), F.count_if(F.col("cleared_date").isNull()).alias("no_cleared")
-    ).crossJoin(pay.agg(F.count(F.lit(1)).alias("pay_rows")))
+    counts = with_scalars(
+        inv.agg(F.count(F.lit(1)).alias("inv_rows"), F.count_if(F.col("cleared_date").isNull()).alias("no_cleared")),
+        pay.agg(F.count(F.lit(1)).alias("pay_rows")),
+    )
     exp_i = F.lit(int(expected_invoices)).cast("long")
     exp_p = F.lit(int(expected_payments)).cast("long")
 

@@ -57,7 +57,7 @@ def unpaid_invoice_share(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = read_invoices(spark, data_dir).select("id").distinct()
     paid = read_payments(spark, data_dir).select(F.col("invoice_id").alias("id"))
     unpaid = ids.join(paid, "id", "left_anti")
-    counts = ids.agg(F.count(F.lit(1)).alias("invoices")).crossJoin(unpaid.agg(F.count(F.lit(1)).alias("unpaid")))
+    counts = with_scalars(ids.agg(F.count(F.lit(1)).alias("invoices")), unpaid.agg(F.count(F.lit(1)).alias("unpaid")))
     return counts.select(
         "invoices", "unpaid", F.try_divide(F.col("unpaid").cast("double"), F.col("invoices").cast("double")).alias("unpaid_share")
     )
@@ -377,7 +377,7 @@ def payment_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
             "collected_before_open_share"
         )
     )
-    return stats.crossJoin(early)
+    return with_scalars(stats, early)
 
 
 def cleared_vs_collected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,7 +414,7 @@ def window_coverage(spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAUL
         F.count_if(inv_month > due_month).alias("opened_after_due"),
         F.count_if(inv_month < F.col("first_month")).alias("opened_before_payments"),
     )
-    return window.crossJoin(stats).select(
+    return with_scalars(window, stats).select(
         "first_month",
         "last_complete_month",
         "invoices",

@@ -14,6 +14,7 @@ from cashcast.operators import training as tr
 from cashcast.operators.rules import stack_reports
 from cashcast.sources.tables import read_invoices, read_payments
 from cashcast.storage import cut_lineage
+from cashcast.operators.joins import with_scalars
 
 
 @dataclass
@@ -151,7 +152,7 @@ def feature_checks(outcomes: DataFrame, features: DataFrame) -> DataFrame:
     lost = outcomes.select("invoice_id").join(features.select("invoice_id"), "invoice_id", "left_anti").agg(
         F.count(F.lit(1)).alias("d")
     )
-    row = o.crossJoin(f).crossJoin(lost)
+    row = with_scalars(with_scalars(o, f), lost)
     pairs = [
         F.struct(F.lit(n).alias("check"), F.col(c).cast("long").alias("violations"))
         for n, c in [
@@ -184,7 +185,7 @@ def training_set_checks(table: DataFrame) -> DataFrame:
         F.count_if(F.col("forecast_date").isNotNull() & F.col("collected_per_month").isNull()).alias("c"),
         F.count_if((F.col("status") == "OPEN") & F.col("collected_date").isNotNull()).alias("d"),
     )
-    row = dup.crossJoin(shares).crossJoin(rest)
+    row = with_scalars(with_scalars(dup, shares), rest)
     pairs = [
         F.struct(F.lit(n).alias("check"), F.col(c).cast("long").alias("violations"))
         for n, c in [

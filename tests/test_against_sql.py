@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from cashcast.plans import changes, changes_sql, ledger, ledger_sql, reports, reports_sql, training, training_sql
+from cashcast.plans import changes, changes_sql, evaluation, evaluation_sql, ledger, ledger_sql, reports, reports_sql, training, training_sql
 from tests.oracle import compare, duck
 
 CASES = [
@@ -64,6 +64,11 @@ CASES = [
     ("window_coverage", reports.window_coverage, reports_sql.WINDOW_COVERAGE_SQL),
     ("payment_arrival_lag", reports.payment_arrival_lag, reports_sql.PAYMENT_ARRIVAL_LAG_SQL),
     ("merge_invoice_changes", changes.merge_invoice_changes, changes_sql.MERGE_INVOICE_CHANGES_SQL),
+    ("benchmark_regression_metrics", evaluation.benchmark_regression_metrics, evaluation_sql.BENCHMARK_REGRESSION_METRICS_SQL),
+    ("monthly_forecast_error", evaluation.monthly_forecast_error, evaluation_sql.MONTHLY_FORECAST_ERROR_SQL),
+    ("due_date_benchmark", evaluation.due_date_benchmark, evaluation_sql.DUE_DATE_BENCHMARK_SQL),
+    ("rate_to_month", evaluation.rate_to_month, evaluation_sql.RATE_TO_MONTH_SQL),
+    ("select_best_run", evaluation.select_best_run, evaluation_sql.SELECT_BEST_RUN_SQL),
 ]
 
 HEADLINE = {"open_invoice_positions", "build_ledger", "build_training_set", "merge_invoice_changes", "cash_gap"}
