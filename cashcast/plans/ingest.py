@@ -1,10 +1,11 @@
-"""Ingest jobs for the raw CSV landing area."""
+"""Ingest jobs for the raw CSV landing area, and the manifest of stored input files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cashcast.sources import landing as ld
+from cashcast.sources.manifest import file_manifest
 from cashcast.sources.tables import read_table
 
 
@@ -42,3 +43,8 @@ def run_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, st
         outputs[name] = rows_path
         outputs[f"{name}_quarantine"] = quarantine_path
     return outputs
+
+
+def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per stored file of the invoice and payment tables: path, size, time and rows."""
+    return file_manifest(spark, data_dir)

@@ -13,7 +13,8 @@ from cashcast.operators import ledger as lg
 from cashcast.operators import training as tr
 from cashcast.operators.rules import stack_reports
 from cashcast.sources.tables import read_invoices, read_payments
-from cashcast.storage import cut_lineage
+from cashcast.operators.profiling import profile
+from cashcast.storage import cut_lineage, new_output_dir
 from cashcast.operators.joins import with_scalars
 
 
@@ -202,3 +203,49 @@ def validate_training_set(spark: SparkSession, data_dir: str, strict: bool = Fal
     """Checks of the finished training table."""
     report = training_set_checks(build_training_set(spark, data_dir))
     return ck.raise_on_violations(report, "training set checks") if strict else report
+
+
+SPLIT_COLUMNS = [
+    "invoice_id",
+    "split",
+    "forecast_date",
+    "forecast_date_fold",
+    "months_open",
+    "month_due",
+    "due_per_month",
+    "remaining_inv_pct",
+    "inv_company_weight",
+    "collected_per_month",
+    "month_collected",
+]
+
+
+def store_training_splits(build: TrainingBuild, out_dir: str) -> str:
+    """Write the training table partitioned by split, each split's column profile and the filter report.
+
+    Layout under ``out_dir``: ``table/split=<name>/`` (rows without a split
+    under the null partition), ``profile/`` partitioned the same way, and
+    ``filter_report/``. The table is written first and the profile is
+    computed from the written files, so the ledger is built only once.
+    """
+    spark = build.table.sparkSession
+    build.table.write.partitionBy("split").parquet(f"{out_dir}/table")
+    stored = spark.read.parquet(f"{out_dir}/table")
+    splits = [r["split"] for r in stored.select("split").distinct().collect()]
+    for name in splits:
+        part = stored.filter(F.col("split").isNull() if name is None else F.col("split") == name)
+        label = "none" if name is None else name
+        profile(part.drop("split")).write.parquet(f"{out_dir}/profile/split={label}")
+    build.filter_report().write.parquet(f"{out_dir}/filter_report")
+    return out_dir
+
+
+def read_training_splits(spark: SparkSession, out_dir: str, splits: list[str]) -> DataFrame:
+    """Rows of the named splits only; the filter on the partition column prunes the other folders."""
+    return spark.read.parquet(f"{out_dir}/table").filter(F.col("split").isin(list(splits)))
+
+
+def write_training_splits(spark: SparkSession, data_dir: str, splits: list[str] | None = None) -> DataFrame:
+    """Store the training table by split with its profiles and filter report; read back the named splits."""
+    out_dir = store_training_splits(training_build(spark, data_dir), new_output_dir(spark, "training-splits"))
+    return read_training_splits(spark, out_dir, splits or ["train", "test"]).select(*SPLIT_COLUMNS)

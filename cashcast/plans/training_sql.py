@@ -156,3 +156,8 @@ UNION ALL SELECT 'forecast_before_invoice_month', count(*) FILTER (WHERE forecas
 UNION ALL SELECT 'duplicate_invoice', count(*) - count(DISTINCT invoice_id) FROM training
 UNION ALL SELECT 'invoices_lost',
   (SELECT count(*) FROM outcomes o WHERE NOT EXISTS (SELECT 1 FROM training t WHERE t.invoice_id = o.invoice_id))"""
+
+WRITE_TRAINING_SPLITS_SQL = TRAINING_CTES + """
+SELECT invoice_id, split, forecast_date, forecast_date_fold, months_open, month_due, due_per_month, remaining_inv_pct,
+       inv_company_weight, collected_per_month, month_collected
+FROM training WHERE split IN ('train', 'test')"""
