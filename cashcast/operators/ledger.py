@@ -22,6 +22,7 @@ from cashcast.operators import checks as ck
 from cashcast.operators.rules import Rule, apply_rules, rule_report
 from cashcast.sources.tables import distinct_invoices, distinct_payments
 from cashcast.operators.joins import with_scalars
+from cashcast.storage import cut_lineage
 
 LEDGER_COLUMNS = [
     "invoice_id",
@@ -312,7 +313,9 @@ class JoinedPayments:
             for c in self.raw.columns
             if c not in ("company_id_pmt", "received_at", QUARANTINE_REASON)
         ]
-        return kept.select(*cols)
+        # Written once: the horizon and the ledger rows both read it, and without the cut
+        # each would rerun the scans, the join and the per-invoice windows.
+        return cut_lineage(kept.select(*cols), "joined-payments")
 
     @cached_property
     def horizon(self) -> DataFrame:
