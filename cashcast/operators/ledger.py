@@ -398,6 +398,17 @@ class Ledger:
     def cumulative(self) -> DataFrame:
         return cumulative_paid(self.joined.rows)
 
+    @cached_property
+    def base_rows(self) -> DataFrame:
+        """The ledger before the horizon is known: unpaid invoices' single row has a null date.
+
+        Nothing per invoice depends on the horizon except those dates and the
+        final open date, so :func:`with_horizon` on these rows gives
+        :attr:`rows`; a ledger kept in pieces can therefore be finished on read.
+        """
+        kept = self.joined._kept
+        return ledger_from_cumulative(cumulative_paid(kept))
+
     @cached_property
     def rows(self) -> DataFrame:
         """The ledger: LEDGER_COLUMNS plus payment_seq, which orders same-day rows."""
@@ -408,6 +419,16 @@ class Ledger:
         return self.inputs.payment_report.unionByName(self.inputs.invoice_report)
 
 
+def with_horizon(base_rows: DataFrame, horizon: DataFrame) -> DataFrame:
+    """Finish ledger base rows with a one-row ``horizon``: unpaid rows are dated at it, open dates capped by it."""
+    others = [c for c in base_rows.columns if c != "transaction_date"]
+    return with_scalars(base_rows, horizon).select(
+        *others,
+        F.coalesce(F.col("transaction_date"), F.col("horizon")).alias("transaction_date"),
+        F.least(F.col("cleared_date"), F.col("horizon")).alias("final_date_open"),
+    )
+
+
 def build_ledger(invoices_raw: DataFrame, payments_raw: DataFrame, s: Settings = DEFAULTS) -> Ledger:
     """Validate, clean and join the inputs into the running payment ledger (planned lazily)."""
     return Ledger(prepare_inputs(invoices_raw, payments_raw, s))

@@ -1,19 +1,25 @@
 """The payment ledger kept current as payment rows stream in.
 
-Each micro-batch's payments, repeats within the batch removed, are written
-to a payment log under the batch id (a replayed batch overwrites its own
-folder, so nothing is counted twice). After a batch the ledger is rebuilt
-from the invoice table and the whole log with the batch ledger job, and its
-rows, quarantines and filter report are stored as that batch's snapshot.
-Rebuilding rather than patching is what makes a late payment correct: it
-moves into place by transaction date and payment sequence, its invoice's
-running shares are recomputed, and the horizon (the latest kept payment
-date) can move every unpaid invoice's final open date. Payment ids
-repeated across batches are removed by the ledger's own deduplication.
-
-The rebuild is a distributed job whose cost is that of the batch ledger,
-so the trigger interval should be chosen to match; between refreshes the
-log keeps accepting payments.
+Everything in the ledger is per invoice except the horizon (the latest kept
+payment date), which only dates unpaid invoices and caps final open dates.
+The stream therefore keeps the ledger in invoice buckets, a hash of the
+invoice id, with the horizon left open:
+
+- each micro-batch's payments, repeats within the batch removed, are
+  appended to a payment log partitioned by batch id and bucket;
+- only the buckets the batch touched are rebuilt, from their invoices and
+  their logged payments, and their base ledger rows, quarantines and
+  latest kept payment date overwrite those bucket partitions;
+- the current ledger is the base rows finished with the horizon, the
+  largest of the bucket dates; the filter report is computed on read
+  from the invoice table and the log.
+
+A late payment lands in its invoice's bucket, so that invoice is rebuilt
+with the payment in place by transaction date and payment sequence. A
+batch replayed after a failure rewrites its own log folder and the same
+bucket partitions, so nothing is counted twice. The first batch builds
+every bucket, so invoices that never receive a payment are present too.
+The work per batch grows with the buckets touched, not with the ledger.
 """
 
 from __future__ import annotations
@@ -21,53 +27,80 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cashcast.config import DEFAULTS, Settings
 from cashcast.operators import ledger as lg
 from cashcast.sources.tables import distinct_payments, read_invoices, read_table
 from cashcast.storage import new_output_dir
-from cashcast.streaming.sources import _is_dir, read_log, stream_table, write_batch
+from cashcast.streaming.sources import _is_dir, read_log, stream_table
 
-SNAPSHOT_PARTS = ["ledger", "invoice_quarantine", "payment_quarantine", "join_quarantine", "filter_report"]
+STATE_PARTS = ["base", "latest_date", "invoice_quarantine", "payment_quarantine", "join_quarantine"]
 
 
 @dataclass(frozen=True)
 class LedgerTable:
-    """Folders of a streamed ledger: payment log, per-batch snapshots and the stream checkpoint."""
+    """Folders of a streamed ledger: payment log, bucketed state and the stream checkpoint."""
 
     root: str
+    buckets: int = 64
 
     @property
     def log(self) -> str:
         return f"{self.root}/payments"
 
     @property
-    def snapshots(self) -> str:
-        return f"{self.root}/snapshots"
+    def state(self) -> str:
+        return f"{self.root}/state"
 
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
-
-def logged_payments(spark: SparkSession, data_dir: str, table: LedgerTable) -> DataFrame:
-    schema = read_table(spark, data_dir, "invoice_payments").schema
-    return read_log(spark, table.log, schema).drop("batch_id")
+    def bucket(self, key: str) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
 
 
-def ledger_of_log(spark: SparkSession, data_dir: str, table: LedgerTable, s: Settings = DEFAULTS) -> lg.Ledger:
-    """The ledger built from the invoice table and every logged payment."""
-    return lg.build_ledger(read_invoices(spark, data_dir), logged_payments(spark, data_dir, table), s)
+def _payment_schema(spark: SparkSession, data_dir: str):
+    return read_table(spark, data_dir, "invoice_payments").schema
 
 
-def write_snapshot(ledger: lg.Ledger, folder: str) -> None:
-    ledger.rows.select(*lg.LEDGER_COLUMNS).write.mode("overwrite").parquet(f"{folder}/ledger")
-    ledger.inputs.invoice_quarantine.write.mode("overwrite").parquet(f"{folder}/invoice_quarantine")
-    ledger.inputs.payment_quarantine.write.mode("overwrite").parquet(f"{folder}/payment_quarantine")
-    ledger.joined.quarantine.write.mode("overwrite").parquet(f"{folder}/join_quarantine")
-    # Written last: a snapshot counts as complete once its filter report exists.
-    ledger.report().write.mode("overwrite").parquet(f"{folder}/filter_report")
+def logged_payments(spark: SparkSession, data_dir: str, table: LedgerTable) -> DataFrame:
+    """Every logged payment (repeats across batches still present)."""
+    schema = _payment_schema(spark, data_dir)
+    if not _is_dir(spark, table.log):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(table.log).select(*schema.names)
+
+
+def rebuild_buckets(spark: SparkSession, data_dir: str, table: LedgerTable, buckets: list[int] | None, s: Settings = DEFAULTS) -> None:
+    """Rebuild the state of the given buckets (all when ``None``) from the invoices and the log."""
+    invoices = read_invoices(spark, data_dir)
+    payments = logged_payments(spark, data_dir, table)
+    if buckets is not None:
+        invoices = invoices.filter(table.bucket("id").isin(buckets))
+        payments = payments.filter(table.bucket("invoice_id").isin(buckets))
+    ledger = lg.build_ledger(invoices, payments, s)
+    kept = ledger.joined._kept
+    parts = {
+        "base": ledger.base_rows.select(*[c for c in lg.LEDGER_COLUMNS if c != "final_date_open"]),
+        "latest_date": kept.groupBy(table.bucket("invoice_id").alias("bucket")).agg(
+            F.max("transaction_date").alias("latest_date")
+        ),
+        "invoice_quarantine": ledger.inputs.invoice_quarantine,
+        "payment_quarantine": ledger.inputs.payment_quarantine,
+        "join_quarantine": ledger.joined.quarantine,
+    }
+    keys = {"base": "invoice_id", "invoice_quarantine": "id", "payment_quarantine": "invoice_id", "join_quarantine": "invoice_id"}
+    for name, df in parts.items():
+        framed = df if name == "latest_date" else df.withColumn("bucket", table.bucket(keys[name]))
+        (
+            framed.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(f"{table.state}/{name}")
+        )
 
 
 def start(
@@ -83,39 +116,36 @@ def start(
     feed = stream_table(spark, data_dir, "invoice_payments", files_per_trigger)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(distinct_payments(batch), table.log, batch_id)
-        write_snapshot(ledger_of_log(spark, data_dir, table, s), f"{table.snapshots}/batch_id={batch_id}")
+        first = not _is_dir(spark, f"{table.state}/base")
+        new = distinct_payments(batch).withColumn("bucket", table.bucket("invoice_id"))
+        new.write.mode("overwrite").partitionBy("bucket").parquet(f"{table.log}/batch_id={batch_id}")
+        # At most ``table.buckets`` values.
+        touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+        if first:
+            rebuild_buckets(spark, data_dir, table, None, s)
+        elif touched:
+            rebuild_buckets(spark, data_dir, table, touched, s)
 
     writer = feed.writeStream.foreachBatch(apply_batch).option("checkpointLocation", table.checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "5 minutes")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
 
 
-def latest_snapshot(spark: SparkSession, table: LedgerTable) -> str | None:
-    """Folder of the newest complete snapshot, or None before the first batch."""
-    if not _is_dir(spark, table.snapshots):
-        return None
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table.snapshots)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "filter_report/_SUCCESS")):
-            done.append(int(name.split("=", 1)[1]))
-    return f"{table.snapshots}/batch_id={max(done)}" if done else None
-
-
-def current_part(spark: SparkSession, table: LedgerTable, part: str = "ledger") -> DataFrame:
-    """One part of the newest snapshot: the ledger, a quarantine or the filter report."""
-    folder = latest_snapshot(spark, table)
-    if folder is None:
-        raise FileNotFoundError(f"no ledger snapshot under {table.snapshots} yet")
-    return spark.read.parquet(f"{folder}/{part}")
+def current_part(spark: SparkSession, data_dir: str, table: LedgerTable, part: str = "ledger") -> DataFrame:
+    """The current ledger, one of its quarantines, or its filter report."""
+    if not _is_dir(spark, f"{table.state}/base"):
+        raise FileNotFoundError(f"no ledger state under {table.state} yet")
+    if part == "ledger":
+        base = spark.read.parquet(f"{table.state}/base").drop("bucket")
+        horizon = spark.read.parquet(f"{table.state}/latest_date").agg(F.max("latest_date").alias("horizon"))
+        return lg.with_horizon(base, horizon).select(*lg.LEDGER_COLUMNS)
+    if part == "filter_report":
+        return lg.build_ledger(read_invoices(spark, data_dir), logged_payments(spark, data_dir, table)).report()
+    return spark.read.parquet(f"{table.state}/{part}").drop("bucket")
 
 
 def payment_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every payment into a new ledger table, then return its current ledger."""
     table = LedgerTable(new_output_dir(spark, "payment-ledger-stream"))
     start(spark, data_dir, table).awaitTermination()
-    return current_part(spark, table).select(*lg.LEDGER_COLUMNS)
+    return current_part(spark, data_dir, table)

@@ -66,14 +66,16 @@ def test_payment_ledger_restart_and_late_payments(spark, odd_dir):
     root, chunks = staged_dir(odd_dir, "invoice_payments", "received_at", 3)
     # The oldest payments arrive last.
     chunks = chunks[1:] + chunks[:1]
-    table = ledger_stream.LedgerTable(os.path.join(root, "_out"))
+    table = ledger_stream.LedgerTable(os.path.join(root, "_out"), buckets=8)
     land(root, "invoice_payments", chunks, 0, 2)
     ledger_stream.start(spark, root, table, files_per_trigger=1).awaitTermination()
     land(root, "invoice_payments", chunks, 2, 3)
     ledger_stream.start(spark, root, table, files_per_trigger=1).awaitTermination()
-    current = ledger_stream.current_part(spark, table).select(*ledger_stream.lg.LEDGER_COLUMNS)
+    current = ledger_stream.current_part(spark, root, table)
     compare(current, duck(odd_dir), ledger_sql.LEDGER_SQL)
-    compare(ledger_stream.current_part(spark, table, "filter_report"), duck(odd_dir), ledger_sql.LEDGER_FILTER_REPORT_SQL)
+    compare(ledger_stream.current_part(spark, root, table, "filter_report"), duck(odd_dir), ledger_sql.LEDGER_FILTER_REPORT_SQL)
+    ledger_stream.start(spark, root, table, files_per_trigger=1).awaitTermination()
+    compare(ledger_stream.current_part(spark, root, table), duck(odd_dir), ledger_sql.LEDGER_SQL)
 
 
 def test_daily_collections_restart_and_late_rows(spark, odd_dir):
