@@ -41,6 +41,8 @@ CATEGORICAL = {"currency"}
 ID_COLUMNS = ["invoice_id", "company_id", "customer_id"]
 FEATURES = "features"
 PREDICTION = "prediction"
+BLEND_FEATURES = "_blend_features"
+BLEND_PREDICTION = "_blend_prediction"
 
 
 @dataclass(frozen=True)
@@ -93,6 +95,46 @@ class FittedModel:
         return ev.rate_to_month(F.col(column), self.settings.target)
 
 
+@dataclass
+class BlendedModel:
+    """A stacked ensemble: base models' predictions combined by a weighted linear model."""
+
+    bases: dict[str, FittedModel]
+    blender: LinearRegressionModel
+    settings: ModelSettings
+    algorithm: str = "stacked_ensemble"
+
+    def predict(self, rows: DataFrame, column: str = "predicted_rate") -> DataFrame:
+        out = rows
+        for name, fm in self.bases.items():
+            out = fm.predict(out, f"_b_{name}")
+        cols = [f"_b_{n}" for n in self.bases]
+        assembled = VectorAssembler(inputCols=cols, outputCol=BLEND_FEATURES).transform(out.fillna(0.0, subset=cols))
+        p = F.col(BLEND_PREDICTION)
+        scored = self.blender.transform(assembled).withColumn(column, F.when(~F.isnan(p), p))
+        return scored.drop(*cols, BLEND_FEATURES, BLEND_PREDICTION)
+
+    def predicted_month(self, column: str = "predicted_rate") -> F.Column:
+        return ev.rate_to_month(F.col(column), self.settings.target)
+
+
+def fit_blend(bases: dict[str, FittedModel], rows: DataFrame, s: ModelSettings) -> BlendedModel:
+    """Fit the weighted linear blend of the base models' predictions on ``rows``."""
+    cols = [f"_b_{n}" for n in bases]
+    out = rows
+    for name, fm in bases.items():
+        out = fm.predict(out, f"_b_{name}")
+    assembled = VectorAssembler(inputCols=cols, outputCol=BLEND_FEATURES).transform(out.fillna(0.0, subset=cols))
+    blender = LinearRegression(
+        featuresCol=BLEND_FEATURES,
+        labelCol=s.response,
+        weightCol=s.weight_column,
+        predictionCol=BLEND_PREDICTION,
+        regParam=0.001,
+    ).fit(assembled)
+    return BlendedModel(dict(bases), blender, s)
+
+
 def feature_stages(predictors: list[str] | tuple[str, ...]) -> list:
     """Stages turning predictor columns into one feature vector.
 
@@ -210,22 +252,32 @@ def fit_one(train: DataFrame, algorithm: str, s: ModelSettings) -> FittedModel:
     return FittedModel(PipelineModel(stages=list(features.stages) + [model]), algorithm, s)
 
 
-def save_model(fm: FittedModel, path: str) -> str:
-    """Write the pipeline and a one-line description of what it predicts under ``path``."""
-    fm.pipeline.write().save(f"{path}/pipeline")
+def save_model(fm: FittedModel | BlendedModel, path: str) -> str:
+    """Write a model and a one-line description of what it predicts under ``path``."""
     spark = SparkSession.getActiveSession()
     info = {"algorithm": fm.algorithm, "settings": asdict(fm.settings)}
+    if isinstance(fm, BlendedModel):
+        for name, base in fm.bases.items():
+            save_model(base, f"{path}/base/{name}")
+        fm.blender.write().save(f"{path}/blender")
+        info.update(kind="blend", bases=list(fm.bases))
+    else:
+        fm.pipeline.write().save(f"{path}/pipeline")
     spark.createDataFrame([(json.dumps(info),)], "info string").coalesce(1).write.text(f"{path}/info")
     return path
 
 
-def load_model(spark: SparkSession, path: str) -> FittedModel:
+def load_model(spark: SparkSession, path: str) -> FittedModel | BlendedModel:
     """Restore a model written by :func:`save_model`."""
     info = json.loads(spark.read.text(f"{path}/info").first()[0])
     raw = info["settings"]
     raw["predictors"] = tuple(raw["predictors"])
     raw["algorithms"] = tuple(raw["algorithms"])
-    return FittedModel(PipelineModel.load(f"{path}/pipeline"), info["algorithm"], ModelSettings(**raw))
+    settings = ModelSettings(**raw)
+    if info.get("kind") == "blend":
+        bases = {name: load_model(spark, f"{path}/base/{name}") for name in info["bases"]}
+        return BlendedModel(bases, LinearRegressionModel.load(f"{path}/blender"), settings)
+    return FittedModel(PipelineModel.load(f"{path}/pipeline"), info["algorithm"], settings)
 
 
 def importance(fm: FittedModel, train: DataFrame) -> list[tuple[str, float]]:

@@ -185,3 +185,18 @@ def test_source_manifest_counts_every_row(spark, small_dir):
         assert sum(r["rows"] for r in part) == spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).count()
         for r in part:
             assert r["file_size"] == os.path.getsize(r["file_path"].replace("file:", ""))
+
+
+def test_stacked_run_saves_the_blend(spark, small_dir, table):
+    s = md.ModelSettings(stacking=True, algorithms=("ridge", "random_forest"))
+    v, row = jobs.evaluate_version(spark, table, small_dir, s)
+    r = row.first()
+    assert r["algorithm"] == "stacked_ensemble"
+    restored = md.load_model(spark, jobs.model_dir_of_run(spark, r["run_id"]))
+    assert isinstance(restored, md.BlendedModel) and set(restored.bases) == {"ridge", "random_forest"}
+    rows = table.filter(F.col("split") == "validation")
+    before = {x["invoice_id"]: x["predicted_rate"] for x in v.kept.predict(rows).select("invoice_id", "predicted_rate").collect()}
+    after = {x["invoice_id"]: x["predicted_rate"] for x in restored.predict(rows).select("invoice_id", "predicted_rate").collect()}
+    assert before == after and before
+    blended = {(x["model"], x["split"]) for x in jobs.blended_metrics(table, jobs.fit_version(table, s), s).collect()}
+    assert ("blend", "validation") in blended and ("ridge", "test") in blended
