@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the training-set jobs, used to test them."""
 
-from cashcast.plans.ledger_sql import clip, draw, ledger_ctes, mdiff
+from cashcast.plans.ledger_sql import LEDGER_CTES, LEDGER_FILTER_REPORT_SQL, clip, draw, ledger_ctes, mdiff
 
 TRAINING_PAYMENTS = "SELECT * FROM invoice_payments WHERE NOT coalesce(transaction_date >= DATE '2021-05-01', false)"
 
@@ -161,3 +161,22 @@ WRITE_TRAINING_SPLITS_SQL = TRAINING_CTES + """
 SELECT invoice_id, split, forecast_date, forecast_date_fold, months_open, month_due, due_per_month, remaining_inv_pct,
        inv_company_weight, collected_per_month, month_collected
 FROM training WHERE split IN ('train', 'test')"""
+
+# The ledger filter report's own steps, on the ledger built from the training payments.
+_LEDGER_REPORT_STEPS = LEDGER_FILTER_REPORT_SQL[len(LEDGER_CTES):]
+
+TRAINING_FILTER_REPORT_SQL = f"""
+WITH month_report AS (
+  SELECT 1 AS position, 'Filtering' AS step_type, 'payments' AS dataset, 1 AS step_num, 'Incomplete month (2021-05)' AS rule,
+         count(*) FILTER (WHERE transaction_date >= DATE '2021-05-01') / count(*) AS pct_of_unfiltered,
+         count(*) AS rows_applied_to,
+         count(*) FILTER (WHERE transaction_date >= DATE '2021-05-01') / count(*) AS pct_filtered_at_step
+  FROM (SELECT * FROM invoice_payments QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY received_at) = 1)
+),
+ledger_report AS ({ledger_ctes(TRAINING_PAYMENTS)}{_LEDGER_REPORT_STEPS}),
+outcome_report AS ({OUTCOME_FILTER_REPORT_SQL})
+SELECT * FROM month_report
+UNION ALL
+SELECT 1 + row_number() OVER (ORDER BY CASE dataset WHEN 'payments' THEN 0 ELSE 1 END, step_num), * FROM ledger_report
+UNION ALL
+SELECT 1 + (SELECT count(*) FROM ledger_report) + step_num, * FROM outcome_report"""

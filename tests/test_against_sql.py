@@ -41,6 +41,7 @@ CASES = [
     ("validate_features", training.validate_features, training_sql.VALIDATE_FEATURES_SQL),
     ("validate_training_set", training.validate_training_set, training_sql.VALIDATE_TRAINING_SET_SQL),
     ("write_training_splits", training.write_training_splits, training_sql.WRITE_TRAINING_SPLITS_SQL),
+    ("training_filter_report", training.training_filter_report, training_sql.TRAINING_FILTER_REPORT_SQL),
     ("key_multiplicity", reports.key_multiplicity, reports_sql.KEY_MULTIPLICITY_SQL),
     ("unpaid_invoice_share", reports.unpaid_invoice_share, reports_sql.UNPAID_INVOICE_SHARE_SQL),
     ("terms_frequency", reports.terms_frequency, reports_sql.TERMS_FREQUENCY_SQL),
