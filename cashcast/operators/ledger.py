@@ -21,7 +21,7 @@ from cashcast.functions import month_diff, month_start, round_even
 from cashcast.operators import checks as ck
 from cashcast.operators.rules import Rule, apply_rules, rule_report
 from cashcast.sources.tables import distinct_invoices, distinct_payments
-from cashcast.operators.joins import with_scalars
+from cashcast.operators.joins import join_small, with_scalars
 from cashcast.storage import cut_lineage
 
 LEDGER_COLUMNS = [
@@ -281,32 +281,50 @@ _PAYMENT_SIDE = [
 ]
 
 
-def join_payments(kept_invoices: DataFrame, kept_payments: DataFrame) -> "JoinedPayments":
+def join_payments(kept_invoices: DataFrame, kept_payments: DataFrame, hot: DataFrame | None = None) -> "JoinedPayments":
     """Join kept invoices to kept payments and fix each invoice's last open date.
 
     Payments above their invoice or billed by another company are set aside;
     an invoice left with no payment keeps one row with null payment columns.
     """
-    return JoinedPayments(_joined_rows(kept_invoices, kept_payments))
+    return JoinedPayments(_joined_rows(kept_invoices, kept_payments), hot)
 
 
 class JoinedPayments:
     """The invoice-payment join and the tables derived from it, built on first use."""
 
-    def __init__(self, raw: DataFrame):
+    def __init__(self, raw: DataFrame, hot: DataFrame | None = None):
         self.raw = raw
+        self.hot = hot
 
     @cached_property
     def _kept(self) -> DataFrame:
+        """Good payment rows, plus one row per invoice that has none, its payment columns null.
+
+        Invoices in ``hot`` get both from aggregates per invoice (a count of
+        good rows and the first row), which combine map-side; the others use
+        windows per invoice.
+        """
         good = F.col("payment_id").isNotNull() & F.col(QUARANTINE_REASON).isNull()
+        cold, heavy = _split(self.raw, self.hot)
         whole = ledger_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        flagged = self.raw.select(
+        flagged = cold.select(
             "*",
             good.alias("_good"),
             F.count_if(good).over(whole).alias("_n_good"),
             F.row_number().over(ledger_order()).alias("_rank"),
         )
-        kept = flagged.filter(F.col("_good") | ((F.col("_n_good") == 0) & (F.col("_rank") == 1)))
+        kept = flagged.filter(F.col("_good") | ((F.col("_n_good") == 0) & (F.col("_rank") == 1))).drop(
+            "_n_good", "_rank"
+        )
+        if heavy is not None:
+            record = F.struct(*[F.col(c) for c in self.raw.columns])
+            order = F.struct("transaction_date", "payment_seq", "payment_id")
+            per_invoice = heavy.groupBy("invoice_id").agg(
+                F.count_if(good).alias("_n_good"), F.min_by(record, order).alias("_first")
+            )
+            unpaid = per_invoice.filter(F.col("_n_good") == 0).select("_first.*").withColumn("_good", F.lit(False))
+            kept = kept.unionByName(heavy.filter(good).withColumn("_good", F.lit(True))).unionByName(unpaid)
         payment_side = set(_PAYMENT_SIDE)
         cols = [
             F.when(F.col("_good"), F.col(c)).alias(c) if c in payment_side else F.col(c)
@@ -358,7 +376,7 @@ class JoinedPayments:
         )
 
 
-def cumulative_paid(joined: DataFrame) -> DataFrame:
+def _cumulative_by_window(joined: DataFrame) -> DataFrame:
     """Running share of each invoice paid, payment by payment.
 
     ``amount_pmt_pct_cum`` is the running sum rounded half to even at 4
@@ -374,7 +392,7 @@ def cumulative_paid(joined: DataFrame) -> DataFrame:
     )
 
 
-def ledger_from_cumulative(cum: DataFrame) -> DataFrame:
+def _dedupe_by_window(cum: DataFrame) -> DataFrame:
     """Drop overpayments, then keep each date's last row, then each share's first row."""
     w = ledger_order()
     under = cum.filter(F.col("amount_pmt_pct_cum") <= 1)
@@ -384,19 +402,120 @@ def ledger_from_cumulative(cum: DataFrame) -> DataFrame:
     return day_rows.select("*", first_of_level.alias("_keep")).filter("_keep").drop("_keep")
 
 
+def _cumulative_by_day(joined: DataFrame) -> DataFrame:
+    """Running share of each invoice paid, payment by payment.
+
+    ``amount_pmt_pct_cum`` is the running sum rounded half to even at 4
+    places, so payments within 0.005% of the amount count as collecting it;
+    an unpaid invoice's single row has 0.
+
+    The running sum is taken in two levels so that no invoice is ever a
+    single window partition: the share paid on earlier days is a running
+    sum over one row per invoice and day (a table bounded by the calendar),
+    and the share paid earlier the same day is a running sum within the
+    invoice and day. The two are joined on invoice and day.
+    """
+    rows = joined.withColumn("amount_pmt_pct", F.col("amount_pmt") / F.col("amount_inv"))
+    days = rows.groupBy("invoice_id", "transaction_date").agg(F.sum("amount_pmt_pct").alias("_day_share"))
+    earlier_days = Window.partitionBy("invoice_id").orderBy("transaction_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(
+        F.col("invoice_id").alias("_d_invoice"),
+        F.col("transaction_date").alias("_d_date"),
+        F.sum("_day_share").over(earlier_days).alias("_before"),
+    )
+    framed = rows.join(
+        days,
+        (F.col("invoice_id") == F.col("_d_invoice")) & F.col("transaction_date").eqNullSafe(F.col("_d_date")),
+        "inner",
+    )
+    same_day = (
+        Window.partitionBy("invoice_id", "transaction_date")
+        .orderBy("payment_seq", "payment_id")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    running = F.coalesce(F.col("_before"), F.lit(0.0)) + F.coalesce(F.sum("amount_pmt_pct").over(same_day), F.lit(0.0))
+    return framed.select(*rows.columns, round_even(running, 4).alias("amount_pmt_pct_cum"))
+
+
+def _dedupe_by_aggregate(cum: DataFrame) -> DataFrame:
+    """Drop overpayments, then keep each date's last row, then each share's first row.
+
+    Both deduplications are aggregates (``max_by`` / ``min_by`` over the
+    ledger order), keyed by invoice and date and by invoice and share.
+    Shares only grow within an invoice (amounts are positive), so rows with
+    equal shares are consecutive and the first of each share is its first in
+    ledger order.
+    """
+    under = cum.filter(F.col("amount_pmt_pct_cum") <= 1)
+    record = F.struct(*[F.col(c) for c in under.columns])
+    day_rows = (
+        under.groupBy("invoice_id", "transaction_date")
+        .agg(F.max_by(record, F.struct("payment_seq", "payment_id")).alias("_r"))
+        .select("_r.*")
+    )
+    return (
+        day_rows.groupBy("invoice_id", "amount_pmt_pct_cum")
+        .agg(F.min_by(record, F.struct("transaction_date", "payment_seq", "payment_id")).alias("_r"))
+        .select("_r.*")
+    )
+
+
+def hot_invoices(payments: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+    """Ids of invoices with more than ``s.hot_invoice_payments`` payment rows.
+
+    A partial aggregate over the payments; the result has at most
+    ``rows / s.hot_invoice_payments`` ids.
+    """
+    counts = payments.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.filter(F.col("_n") > s.hot_invoice_payments).select("invoice_id")
+
+
+def _split(df: DataFrame, hot: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    if hot is None:
+        return df, None
+    return join_small(df, hot, "invoice_id", "left_anti"), join_small(df, hot, "invoice_id", "left_semi")
+
+
+def cumulative_paid(joined: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Running share of each invoice paid, payment by payment.
+
+    ``amount_pmt_pct_cum`` is the running sum rounded half to even at 4
+    places, so payments within 0.005% of the amount count as collecting it;
+    an unpaid invoice's single row has 0. Invoices in ``hot`` (very many
+    payments) are summed in two levels so none is a single window
+    partition; the others use one window per invoice.
+    """
+    cold, heavy = _split(joined, hot)
+    out = _cumulative_by_window(cold)
+    return out if heavy is None else out.unionByName(_cumulative_by_day(heavy))
+
+
+def ledger_from_cumulative(cum: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Drop overpayments, then keep each date's last row, then each share's first row."""
+    cold, heavy = _split(cum, hot)
+    out = _dedupe_by_window(cold)
+    return out if heavy is None else out.unionByName(_dedupe_by_aggregate(heavy))
+
+
 class Ledger:
     """The ledger and every intermediate table of its build, each planned on first use."""
 
-    def __init__(self, inputs: PreparedInputs):
+    def __init__(self, inputs: PreparedInputs, s: Settings = DEFAULTS):
         self.inputs = inputs
+        self.s = s
+
+    @cached_property
+    def hot(self) -> DataFrame:
+        """Invoices with so many payments that they take the aggregate path (written once; usually empty)."""
+        return cut_lineage(hot_invoices(self.inputs.kept_payments, self.s), "hot-invoices")
 
     @cached_property
     def joined(self) -> JoinedPayments:
-        return join_payments(self.inputs.kept_invoices, self.inputs.kept_payments)
+        return join_payments(self.inputs.kept_invoices, self.inputs.kept_payments, self.hot)
 
     @cached_property
     def cumulative(self) -> DataFrame:
-        return cumulative_paid(self.joined.rows)
+        return cumulative_paid(self.joined.rows, self.hot)
 
     @cached_property
     def base_rows(self) -> DataFrame:
@@ -407,12 +526,12 @@ class Ledger:
         :attr:`rows`; a ledger kept in pieces can therefore be finished on read.
         """
         kept = self.joined._kept
-        return ledger_from_cumulative(cumulative_paid(kept))
+        return ledger_from_cumulative(cumulative_paid(kept, self.hot), self.hot)
 
     @cached_property
     def rows(self) -> DataFrame:
         """The ledger: LEDGER_COLUMNS plus payment_seq, which orders same-day rows."""
-        return ledger_from_cumulative(self.cumulative).select(*LEDGER_COLUMNS, "payment_seq")
+        return ledger_from_cumulative(self.cumulative, self.hot).select(*LEDGER_COLUMNS, "payment_seq")
 
     def report(self) -> DataFrame:
         """The ledger filter report: payment rules, then invoice rules."""
@@ -431,4 +550,4 @@ def with_horizon(base_rows: DataFrame, horizon: DataFrame) -> DataFrame:
 
 def build_ledger(invoices_raw: DataFrame, payments_raw: DataFrame, s: Settings = DEFAULTS) -> Ledger:
     """Validate, clean and join the inputs into the running payment ledger (planned lazily)."""
-    return Ledger(prepare_inputs(invoices_raw, payments_raw, s))
+    return Ledger(prepare_inputs(invoices_raw, payments_raw, s), s)

@@ -94,3 +94,23 @@ def test_odd_rows(spark, odd_dir, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", [c for c in CASES if c[0] in HEADLINE], ids=sorted(HEADLINE, key=[c[0] for c in CASES].index))
 def test_mid_scale(spark, mid_dir, name, job, sql):
     compare(job(spark, mid_dir), duck(mid_dir), sql)
+
+
+@pytest.mark.parametrize(
+    "name,sql",
+    [("build_ledger", ledger_sql.LEDGER_SQL), ("cumulative_paid", ledger_sql.CUMULATIVE_PAID_SQL)],
+)
+def test_every_invoice_on_the_hot_path(spark, odd_dir, name, sql):
+    """With the hot-invoice threshold at 0, every invoice is built with aggregates; results are unchanged."""
+    from cashcast.config import Settings
+    from cashcast.operators import ledger as lg
+    from cashcast.sources.tables import read_invoices, read_payments
+
+    led = lg.build_ledger(read_invoices(spark, odd_dir), read_payments(spark, odd_dir), Settings(hot_invoice_payments=0))
+    if name == "build_ledger":
+        df = led.rows.select(*lg.LEDGER_COLUMNS)
+    else:
+        df = led.cumulative.select(
+            "invoice_id", "payment_id", "transaction_date", "payment_seq", "amount_pmt_pct", "amount_pmt_pct_cum"
+        )
+    compare(df, duck(odd_dir), sql)
