@@ -286,10 +286,10 @@ def check_source(
 
 
 # Row counts of the original invoice and payment extracts the models were first built on.
-REFERENCE_EXTRACT_INVOICES = 113_085
-REFERENCE_EXTRACT_PAYMENTS = 111_623
+ORIGINAL_EXTRACT_INVOICES = 113_085
+ORIGINAL_EXTRACT_PAYMENTS = 111_623
 
 
-def check_reference_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_original_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`check_source` against the row counts of the original extract."""
-    return check_source(spark, data_dir, REFERENCE_EXTRACT_INVOICES, REFERENCE_EXTRACT_PAYMENTS)
+    return check_source(spark, data_dir, ORIGINAL_EXTRACT_INVOICES, ORIGINAL_EXTRACT_PAYMENTS)
