@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashcast.storage import new_output_dir
+from cashcast.operators.joins import join_small
+from cashcast.storage import cut_lineage, new_output_dir
 
 END = "\r\n\r\n"
 REVISIT_BYTES = 1000
@@ -45,7 +46,7 @@ def write_archives(pages: DataFrame, folder: str, records_per_file: int = RECORD
         .groupBy("digest").agg(F.max("page_id").alias("response_id"), F.count("*").alias("captures")).filter("captures > 1")
         .drop("captures")
     )
-    joined = digested.join(shared, "digest", "left")
+    joined = join_small(digested, cut_lineage(shared, "shared-payloads"), "digest")
     revisit = F.coalesce(F.col("page_id") != F.col("response_id"), F.lit(False))
     date = F.date_format(F.timestamp_seconds(F.coalesce(F.col("page_id"), F.lit(0)).cast("long")), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     target = F.regexp_replace(F.col("url"), r"[\x00-\x20\x7F]", "%20")
