@@ -14,6 +14,7 @@ import bisect
 import os
 import zlib
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from cashcast.storage import cut_lineage
 SEQUENCE = 4096
 END_ID = 1
 COARSE = 128
+TEXTS_AT_ONCE = 500
 
 
 def nonnegative_least_squares(matrix: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -167,7 +169,9 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE)
         seen = np.zeros(sequence + 1, dtype=np.int64)
         for batch in batches:
             rows = []
-            for row, ids in enumerate(encoder.encode(batch.column("text").fill_null(""))):
+            texts = batch.column("text").fill_null("")
+            parts = (encoder.encode(texts.slice(low, TEXTS_AT_ONCE)) for low in range(0, len(texts), TEXTS_AT_ONCE))
+            for row, ids in enumerate(chain.from_iterable(parts)):
                 ids = np.append(ids, END_ID).astype("<u4")
                 for number, start in enumerate(range(0, len(ids), sequence)):
                     piece = ids[start : start + sequence]
