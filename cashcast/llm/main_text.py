@@ -201,19 +201,21 @@ def main_text(page: str | None, template: list | None = None) -> str:
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """Skeletons of the two first pages of each host by a hash: host, templates (page_id, shape)."""
-    place = F.xxhash64("page_id")
-    picked = pages.filter("host is not null").groupBy("host").agg(F.min(place).alias("one"), F.max(place).alias("two"))
-    marked = pages.join(picked, "host").filter(place.isin(F.col("one"), F.col("two")))
+    """Skeletons of two pages of each host, the first and the last by a hash: host, first, first_place, second."""
+    placed = pages.filter("host is not null").withColumn("place", F.xxhash64("page_id"))
+    ends = placed.groupBy("host").agg(F.array_distinct(F.array(F.min("place"), F.max("place"))).alias("places"))
+    picked = cut_lineage(ends.select("host", F.explode("places").alias("place")), "picked-pages")
+    marked = join_small(placed, picked, ["host", "place"], "left_semi", TEMPLATE_ROWS)
 
     def shapes(batches):
         for batch in batches:
             found = [json.dumps(skeleton(parse(h or ""))) for h in batch.column("html").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("place"), pa.array(found, pa.string())], ["host", "place", "shape"])
 
-    shaped = marked.select("host", place.alias("place"), "html").mapInArrow(shapes, "host string, place long, shape string")
-    one = shaped.groupBy("host").agg(F.min_by("shape", "place").alias("first"), F.min("place").alias("first_place"), F.max_by("shape", "place").alias("second"))
-    return one
+    shaped = marked.select("host", "place", "html").mapInArrow(shapes, "host string, place long, shape string")
+    return shaped.groupBy("host").agg(
+        F.min_by("shape", "place").alias("first"), F.min("place").alias("first_place"), F.max_by("shape", "place").alias("second")
+    )
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
