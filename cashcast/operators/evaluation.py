@@ -22,6 +22,7 @@ def rate_to_month(value, target: str = "rate") -> Column:
 
     ``target='rate'``: ``1 / value`` rounded half to even, null when the rate
     is null or at most 0. ``target='month'``: ``value`` rounded half to even.
+    A month too large for an int is null.
     """
     v = F.col(value) if isinstance(value, str) else value
     if target == "rate":
@@ -30,7 +31,7 @@ def rate_to_month(value, target: str = "rate") -> Column:
         month = round_even(v.cast("double"))
     else:
         raise ValueError(f"target must be 'rate' or 'month', not {target!r}")
-    return month.cast("int")
+    return month.try_cast("int")
 
 
 def regression_metrics(
@@ -54,6 +55,7 @@ def regression_metrics(
         F.sum(w * err * err).alias("_sse"),
         F.sum(w * y).alias("_swy"),
         F.sum(w * y * y).alias("_swyy"),
+        (F.min(y) < F.max(y)).alias("_varied"),
         F.sum(F.when(log_ok, w)).alias("_swl"),
         F.sum(F.when(log_ok, w * log_err * log_err)).alias("_ssl"),
     )
@@ -65,7 +67,7 @@ def regression_metrics(
         F.try_divide(F.col("_sae"), F.col("_sw")).alias("mae"),
         mse.alias("mse"),
         F.sqrt(mse).alias("rmse"),
-        F.when(sst != 0, 1 - F.col("_sse") / sst).alias("r2"),
+        F.when(F.col("_varied") & (sst != 0), 1 - F.col("_sse") / sst).alias("r2"),
         F.sqrt(F.try_divide(F.col("_ssl"), F.col("_swl"))).alias("rmsle"),
     )
 

@@ -11,7 +11,6 @@ recomputed from the parquet table they derive from.
 from __future__ import annotations
 
 import json
-import time
 from dataclasses import asdict, dataclass, field
 
 from pyspark import StorageLevel
@@ -219,20 +218,17 @@ class Selection:
 def fit_candidates(train: DataFrame, test: DataFrame, s: ModelSettings) -> tuple[Selection, dict[str, FittedModel]]:
     """Fit each candidate family on ``train``, rank them by the weighted sort metric on ``test``.
 
-    The time budget is checked between fits (the first candidate always
-    runs), so a tight budget shortens the list rather than cutting a fit.
-    Ties keep the earlier candidate, so the choice is repeatable.
+    Every listed family is fitted, however long it takes; the time budget is
+    only recorded with the run. Ties keep the earlier candidate, so the
+    same rows and settings always keep the same model.
     """
     train_x, features = assemble(train, s.predictors)
     train_x = train_x.persist(StorageLevel.MEMORY_AND_DISK)
     test_x, _ = assemble(test, s.predictors, features)
     fitted: dict[str, FittedModel] = {}
     scores: list[tuple[str, float]] = []
-    start = time.monotonic()
     try:
         for algorithm in s.algorithms:
-            if scores and time.monotonic() - start > s.max_runtime_secs:
-                break
             model = estimator(algorithm, s).fit(train_x)
             pipeline = PipelineModel(stages=list(features.stages) + [model])
             fm = FittedModel(pipeline, algorithm, s)

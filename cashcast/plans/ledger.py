@@ -15,6 +15,7 @@ from cashcast.operators.features import date_features, remaining_share
 from cashcast.operators.training import outcome_candidates
 from cashcast.operators.features import payment_state_as_of as state_as_of
 from cashcast.operators.joins import with_scalars
+from cashcast.storage import cut_lineage
 from cashcast.sources.tables import (
     distinct_invoices,
     distinct_payments,
@@ -244,6 +245,26 @@ def forecast_dates(spark: SparkSession, data_dir: str, seed: str = DEFAULTS.seed
     )
 
 
+def open_positions_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open invoices, their unpaid USD and its share of all billed USD for every company in the ledger."""
+    ledger = cut_lineage(_ledger(spark, data_dir).rows, "ledger")
+    billed = (
+        ledger.groupBy("invoice_id", "company_id").agg(F.max("converted_amount_inv").alias("usd"))
+        .groupBy("company_id").agg(F.sum("usd").alias("billed_usd"))
+    )
+    unpaid = open_positions(ledger, read_payments(spark, data_dir)).groupBy("company_id").agg(
+        F.count(F.lit(1)).alias("open_invoices"), F.sum("unpaid_usd").alias("unpaid_usd")
+    )
+    usd = F.coalesce("unpaid_usd", F.lit(0.0))
+    return billed.join(unpaid, "company_id", "left").select(
+        "company_id",
+        F.coalesce("open_invoices", F.lit(0)).alias("open_invoices"),
+        usd.alias("unpaid_usd"),
+        "billed_usd",
+        F.try_divide(usd, F.col("billed_usd")).alias("unpaid_share"),
+    )
+
+
 def check_source(
     spark: SparkSession,
     data_dir: str,

@@ -248,4 +248,12 @@ def read_training_splits(spark: SparkSession, out_dir: str, splits: list[str]) -
 def write_training_splits(spark: SparkSession, data_dir: str, splits: list[str] | None = None) -> DataFrame:
     """Store the training table by split with its profiles and filter report; read back the named splits."""
     out_dir = store_training_splits(training_build(spark, data_dir), new_output_dir(spark, "training-splits"))
-    return read_training_splits(spark, out_dir, splits or ["train", "test"]).select(*SPLIT_COLUMNS)
+    return read_training_splits(spark, out_dir, ["train", "test"] if splits is None else splits).select(*SPLIT_COLUMNS)
+
+
+def invoices_by_forecast_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training invoices per month they are forecast from, with the split that month belongs to."""
+    rows = training_build(spark, data_dir).table.filter(F.col("forecast_date").isNotNull())
+    return rows.groupBy(F.trunc("forecast_date", "month").alias("forecast_month")).agg(
+        F.count(F.lit(1)).alias("invoices"), F.min("split").alias("split")
+    )

@@ -21,8 +21,9 @@ from cashcast.operators.checks import failed_check
 from cashcast.operators.joins import join_small
 
 BOM = "\ufeff"
-# Commas followed by an even number of double quotes up to the end of the line lie outside quotes.
-FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field starts at the line's start or a comma and runs to the next comma outside double quotes;
+# a quote that is never closed holds the rest of the line.
+FIELD = '(?:^|,)((?:[^,"]|"[^"]*+(?:"|$))*+)'
 DATE_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
 PLAIN_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
@@ -62,7 +63,7 @@ def file_kind(file_name: Column) -> Column:
 
 def clean_lines(landing: DataFrame) -> DataFrame:
     """Lines without a leading byte-order mark on line 1 and without one trailing carriage return."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.when(F.col("line").endswith("\r"), F.expr("left(line, length(line) - 1)")).otherwise(F.col("line"))
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, f"^{BOM}", "")).otherwise(text)
     return landing.select(
         "file_name",
@@ -114,7 +115,7 @@ def parse_files(landing: DataFrame, kind: str, fields: list[tuple[str, str]], ch
     lines = with_headers(clean_lines(landing).filter(F.col("kind") == F.lit(kind)))
     data = lines.filter(~F.col("_is_first") & ~F.col("_blank") & ~F.col("_is_header"))
     header_fields = F.split(F.col("header"), ",", -1)
-    values = F.transform(F.split(F.col("text"), FIELD_SPLIT, -1), lambda f: F.regexp_replace(f, '"', ""))
+    values = F.transform(F.regexp_extract_all("text", F.lit(FIELD), F.lit(1)), lambda f: F.regexp_replace(f, '"', ""))
     data = data.select("file_name", "line_no", "line", header_fields.alias("_names"), values.alias("_values"))
     typed = []
     for name, typ in fields:

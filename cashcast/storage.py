@@ -41,6 +41,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_root(spark) + "/rdd-checkpoints")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in whatever store its scheme names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job, under the shared root."""
     return f"{shared_root(spark)}/cashcast/{name}-{uuid.uuid4().hex[:12]}"

@@ -33,8 +33,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cashcast.config import DEFAULTS, Settings
 from cashcast.operators import ledger as lg
 from cashcast.sources.tables import distinct_payments, read_invoices, read_table
-from cashcast.storage import new_output_dir
-from cashcast.streaming.sources import _is_dir, read_log, stream_table
+from cashcast.storage import is_folder, new_output_dir
+from cashcast.streaming.sources import read_log, stream_table
 
 STATE_PARTS = ["base", "latest_date", "invoice_quarantine", "payment_quarantine", "join_quarantine"]
 
@@ -66,21 +66,21 @@ def _payment_schema(spark: SparkSession, data_dir: str):
     return read_table(spark, data_dir, "invoice_payments").schema
 
 
-def logged_payments(spark: SparkSession, data_dir: str, table: LedgerTable) -> DataFrame:
-    """Every logged payment (repeats across batches still present)."""
+def logged_payments(spark: SparkSession, data_dir: str, table: LedgerTable, buckets: list[int] | None = None) -> DataFrame:
+    """Every logged payment (repeats across batches still present), of the given buckets only unless ``None``."""
     schema = _payment_schema(spark, data_dir)
-    if not _is_dir(spark, table.log):
+    if not is_folder(spark, table.log):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(table.log).select(*schema.names)
+    log = spark.read.parquet(table.log)
+    return (log if buckets is None else log.filter(F.col("bucket").isin(buckets))).select(*schema.names)
 
 
 def rebuild_buckets(spark: SparkSession, data_dir: str, table: LedgerTable, buckets: list[int] | None, s: Settings = DEFAULTS) -> None:
     """Rebuild the state of the given buckets (all when ``None``) from the invoices and the log."""
     invoices = read_invoices(spark, data_dir)
-    payments = logged_payments(spark, data_dir, table)
+    payments = logged_payments(spark, data_dir, table, buckets)
     if buckets is not None:
         invoices = invoices.filter(table.bucket("id").isin(buckets))
-        payments = payments.filter(table.bucket("invoice_id").isin(buckets))
     ledger = lg.build_ledger(invoices, payments, s)
     kept = ledger.joined._kept
     parts = {
@@ -116,12 +116,11 @@ def start(
     feed = stream_table(spark, data_dir, "invoice_payments", files_per_trigger)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        first = not _is_dir(spark, f"{table.state}/base")
         new = distinct_payments(batch).withColumn("bucket", table.bucket("invoice_id"))
         new.write.mode("overwrite").partitionBy("bucket").parquet(f"{table.log}/batch_id={batch_id}")
         # At most ``table.buckets`` values.
         touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
-        if first:
+        if batch_id == 0:  # also when it is replayed after breaking off half written
             rebuild_buckets(spark, data_dir, table, None, s)
         elif touched:
             rebuild_buckets(spark, data_dir, table, touched, s)
@@ -133,7 +132,7 @@ def start(
 
 def current_part(spark: SparkSession, data_dir: str, table: LedgerTable, part: str = "ledger") -> DataFrame:
     """The current ledger, one of its quarantines, or its filter report."""
-    if not _is_dir(spark, f"{table.state}/base"):
+    if not is_folder(spark, f"{table.state}/base"):
         raise FileNotFoundError(f"no ledger state under {table.state} yet")
     if part == "ledger":
         base = spark.read.parquet(f"{table.state}/base").drop("bucket")

@@ -12,13 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cashcast.sources.tables import read_table, table_path
-
-
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+from cashcast.storage import is_folder
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -28,7 +22,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigge
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if _is_dir(spark, path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     folder, file_name = path.rsplit("/", 1)
     return reader.option("pathGlobFilter", file_name).parquet(folder)
@@ -56,6 +50,6 @@ def write_batch(df: DataFrame, log_dir: str, batch_id: int) -> None:
 def read_log(spark: SparkSession, log_dir: str, schema: T.StructType) -> DataFrame:
     """Every written batch of a log with its ``batch_id``, or no rows if nothing was written yet."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    if not _is_dir(spark, log_dir):
+    if not is_folder(spark, log_dir):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(log_dir)
