@@ -13,7 +13,7 @@ import regex
 from tokenizers import Tokenizer
 
 SPACE, LETTER, DIGIT, MARK, OTHER = range(5)
-MOST_PIECES = 1_000_000
+MOST_PIECES = 300_000
 #: Texts in which composition, case or a special token can reach across a cut.
 WHOLE = regex.compile(r"\p{M}|İ|[ᄀ-ᇿꥠ-꥿ힰ-퟿]|<\|")
 
