@@ -158,7 +158,7 @@ class PreparedInputs:
 
     def __init__(self, invoices_raw: DataFrame, payments_raw: DataFrame, s: Settings = DEFAULTS):
         self._invoices_raw = invoices_raw
-        self._payments_raw = payments_raw
+        self.payments_raw = payments_raw
         self.payment_rules = payment_rules()
         self.invoice_rules = invoice_rules(s)
         self.n_payment_rules = len(self.payment_rules)
@@ -172,7 +172,7 @@ class PreparedInputs:
     @cached_property
     def payments(self) -> DataFrame:
         """Distinct payments, raw columns."""
-        return distinct_payments(self._payments_raw)
+        return distinct_payments(self.payments_raw)
 
     @cached_property
     def _invoices_tagged(self) -> DataFrame:
@@ -187,6 +187,12 @@ class PreparedInputs:
         )
         return self.payments.join(known, "invoice_id", "left").withColumn(QUARANTINE_REASON, reason)
 
+    def store_checked(self) -> None:
+        """Write both checked inputs once, for jobs that read several of the tables below."""
+        self._invoices_tagged = cut_lineage(self._invoices_tagged, "checked-invoices")
+        self.invoices = self._invoices_tagged.drop(QUARANTINE_REASON)
+        self._payments_tagged = cut_lineage(self._payments_tagged, "checked-payments")
+
     @cached_property
     def valid_invoices(self) -> DataFrame:
         """Normalized invoices passing every invoice check."""
@@ -463,8 +469,8 @@ def _dedupe_by_aggregate(cum: DataFrame) -> DataFrame:
 def hot_invoices(payments: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
     """Ids of invoices with more than ``s.hot_invoice_payments`` payment rows.
 
-    A partial aggregate over the payments; the result has at most
-    ``rows / s.hot_invoice_payments`` ids.
+    Repeats of a payment count here, so the raw table serves as it is. A
+    partial aggregate; the result has at most ``rows / s.hot_invoice_payments`` ids.
     """
     counts = payments.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("_n"))
     return counts.filter(F.col("_n") > s.hot_invoice_payments).select("invoice_id")
@@ -505,9 +511,10 @@ class Ledger:
         self.s = s
 
     @cached_property
-    def hot(self) -> DataFrame:
-        """Invoices with so many payments that they take the aggregate path (written once; usually empty)."""
-        return cut_lineage(hot_invoices(self.inputs.kept_payments, self.s), "hot-invoices")
+    def hot(self) -> DataFrame | None:
+        """Invoices with so many payments that they take the aggregate path, or None if there are none."""
+        ids = cut_lineage(hot_invoices(self.inputs.payments_raw, self.s), "hot-invoices")
+        return None if ids.isEmpty() else ids
 
     @cached_property
     def joined(self) -> JoinedPayments:
@@ -533,6 +540,11 @@ class Ledger:
         """The ledger: LEDGER_COLUMNS plus payment_seq, which orders same-day rows."""
         return ledger_from_cumulative(self.cumulative, self.hot).select(*LEDGER_COLUMNS, "payment_seq")
 
+    def rows_where(self, condition: Column) -> DataFrame:
+        """The ledger of the invoices that meet a condition on invoice columns, applied before the running sums."""
+        chosen = cumulative_paid(self.joined.rows.filter(condition), self.hot)
+        return ledger_from_cumulative(chosen, self.hot).select(*LEDGER_COLUMNS, "payment_seq")
+
     def report(self) -> DataFrame:
         """The ledger filter report: payment rules, then invoice rules."""
         return self.inputs.payment_report.unionByName(self.inputs.invoice_report)

@@ -15,7 +15,7 @@ from cashcast.operators.features import date_features, remaining_share
 from cashcast.operators.training import outcome_candidates
 from cashcast.operators.features import payment_state_as_of as state_as_of
 from cashcast.operators.joins import with_scalars
-from cashcast.storage import cut_lineage
+from cashcast.storage import cut_lineage, write_tables
 from cashcast.sources.tables import (
     distinct_invoices,
     distinct_payments,
@@ -28,9 +28,24 @@ def _ledger(spark: SparkSession, data_dir: str, s: Settings = DEFAULTS) -> lg.Le
     return lg.build_ledger(read_invoices(spark, data_dir), read_payments(spark, data_dir), s)
 
 
-def build_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running payment ledger: one row per invoice and kept payment date."""
-    return _ledger(spark, data_dir).rows.select(*lg.LEDGER_COLUMNS)
+def build_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The running payment ledger, stored with all that its build set aside.
+
+    Writes ``ledger`` (one row per invoice and kept payment date),
+    ``filter_report``, and the rows failing a check with its name as
+    ``invoice_quarantine``, ``payment_quarantine`` and ``join_quarantine``
+    under ``out_dir``, by default a fresh folder. Returns the stored ledger.
+    """
+    built = _ledger(spark, data_dir)
+    built.inputs.store_checked()
+    tables = {
+        "ledger": built.rows.select(*lg.LEDGER_COLUMNS),
+        "filter_report": built.report(),
+        "invoice_quarantine": built.inputs.invoice_quarantine,
+        "payment_quarantine": built.inputs.payment_quarantine,
+        "join_quarantine": built.joined.quarantine,
+    }
+    return spark.read.parquet(write_tables(spark, "ledger", tables, out_dir) + "/ledger")
 
 
 def ledger_filter_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +143,8 @@ def open_positions(ledger: DataFrame, payments_raw: DataFrame) -> DataFrame:
 
 def open_invoice_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which invoices are open now, how much of each is unpaid and when it falls due."""
-    return open_positions(_ledger(spark, data_dir).rows, read_payments(spark, data_dir))
+    still_open = _ledger(spark, data_dir).rows_where(F.col("status") == F.lit("OPEN"))
+    return open_positions(still_open, read_payments(spark, data_dir))
 
 
 def collected(ledger: DataFrame) -> DataFrame:
@@ -145,7 +161,7 @@ def collected_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def payment_state_on(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2020, 1, 1)) -> DataFrame:
+def payment_state_as_of(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2020, 1, 1)) -> DataFrame:
     """Each invoice's last payment state known strictly before ``as_of``."""
     ledger = _ledger(spark, data_dir).rows
     state = state_as_of(ledger, F.lit(as_of), header=["invoice_id"])
@@ -161,19 +177,18 @@ def payment_state_on(spark: SparkSession, data_dir: str, as_of: dt.date = dt.dat
     )
 
 
-def payment_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment state of every invoice just before 2020-01-01."""
-    return payment_state_on(spark, data_dir)
-
-
-def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictors for every invoice as of its invoice date, from earlier payments only.
+def point_in_time_features(spark: SparkSession, data_dir: str, dates: DataFrame | None = None) -> DataFrame:
+    """Predictors for every invoice as of a date of its own, from earlier payments only.
 
-    Any per-invoice date works the same way: pass its column to
-    :func:`cashcast.operators.training.outcome_candidates`.
+    ``dates`` has one row (invoice_id, forecast_date) per invoice; without it
+    the invoice date is taken. An invoice missing from ``dates`` has null predictors.
     """
     ledger = _ledger(spark, data_dir).rows
-    feats = outcome_candidates(ledger, forecast="invoice_date")
+    if dates is None:
+        feats = outcome_candidates(ledger, forecast="invoice_date")
+    else:
+        dated = ledger.join(dates.select("invoice_id", "forecast_date"), "invoice_id", "left")
+        feats = outcome_candidates(dated, forecast="forecast_date")
     return feats.select(
         "invoice_id",
         "forecast_date",
@@ -265,11 +280,16 @@ def open_positions_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Row counts of the original invoice and payment extracts the models were first built on.
+ORIGINAL_EXTRACT_INVOICES = 113_085
+ORIGINAL_EXTRACT_PAYMENTS = 111_623
+
+
 def check_source(
     spark: SparkSession,
     data_dir: str,
-    expected_invoices: int,
-    expected_payments: int,
+    expected_invoices: int = ORIGINAL_EXTRACT_INVOICES,
+    expected_payments: int = ORIGINAL_EXTRACT_PAYMENTS,
     strict: bool = False,
 ) -> DataFrame:
     """Raw row counts against expected counts, and raw invoices without a cleared date."""
@@ -304,13 +324,3 @@ def check_source(
         if failed:
             raise ck.CheckFailed("source checks failed: " + ", ".join(failed))
     return report
-
-
-# Row counts of the original invoice and payment extracts the models were first built on.
-ORIGINAL_EXTRACT_INVOICES = 113_085
-ORIGINAL_EXTRACT_PAYMENTS = 111_623
-
-
-def check_original_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`check_source` against the row counts of the original extract."""
-    return check_source(spark, data_dir, ORIGINAL_EXTRACT_INVOICES, ORIGINAL_EXTRACT_PAYMENTS)

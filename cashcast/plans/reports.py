@@ -15,9 +15,9 @@ from cashcast.config import DEFAULTS
 from cashcast.functions import month_diff, month_start
 from cashcast.operators.joins import join_small, with_scalars
 from cashcast.operators import ledger as lg
-from cashcast.operators.profiling import equal_width_histogram, profile, value_counts
+from cashcast.operators.profiling import equal_width_histogram, exact_quantiles, profile, value_counts
 from cashcast.plans.ledger import end_state
-from cashcast.plans.training import build_training_set
+from cashcast.plans.training import training_build
 from cashcast.sources.tables import (
     distinct_invoices,
     distinct_payments,
@@ -158,7 +158,7 @@ def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _forecast_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_training_set(spark, data_dir).filter(F.col("forecast_date").isNotNull())
+    return training_build(spark, data_dir).table.filter(F.col("forecast_date").isNotNull())
 
 
 def _uncollected_share():
@@ -290,19 +290,12 @@ def rate_outliers(
     inv = distinct_invoices(read_invoices(spark, data_dir))
     rate = F.col("root_exchange_rate_value")
     rows = inv.filter((F.col("currency") == F.lit(currency)) & rate.isNotNull())
-    agg = rows.agg(
-        F.count(F.lit(1)).alias("invoices"),
-        F.percentile(rate, F.array(F.lit(0.0001), F.lit(0.9999))).alias("_q"),
-        F.count_if(rate < lo).alias("below"),
-        F.count_if(rate > hi).alias("above"),
+    counts = rows.agg(
+        F.count(F.lit(1)).alias("invoices"), F.count_if(rate < lo).alias("below"), F.count_if(rate > hi).alias("above")
     )
-    return agg.select(
-        F.lit(currency).alias("currency"),
-        "invoices",
-        F.col("_q")[0].alias("q_low"),
-        F.col("_q")[1].alias("q_high"),
-        "below",
-        "above",
+    ends = exact_quantiles(rows, [("rate", rate)], {"q_low": 0.0001, "q_high": 0.9999})
+    return counts.withColumn("column_name", F.lit("rate")).join(ends, "column_name", "left").select(
+        F.lit(currency).alias("currency"), "invoices", "q_low", "q_high", "below", "above"
     )
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import datetime as dt
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from cashcast.operators import training as tr
 from cashcast.operators.rules import stack_reports
 from cashcast.sources.tables import read_invoices, read_payments
 from cashcast.operators.profiling import profile
-from cashcast.storage import cut_lineage, new_output_dir
+from cashcast.storage import cut_lineage, new_output_dir, write_tables
 from cashcast.operators.joins import with_scalars
 
 
@@ -52,6 +53,8 @@ def build_training(
     """
     pay_kept, pay_report = tr.drop_incomplete_month(payments, s)
     ledger = lg.build_ledger(invoices, pay_kept, s)
+    if materialize:
+        ledger.inputs.store_checked()
     candidates = tr.outcome_candidates(ledger.rows, s)
     if materialize:
         candidates = cut_lineage(candidates, "outcome-candidates")
@@ -77,14 +80,24 @@ def training_build(spark: SparkSession, data_dir: str, s: Settings = DEFAULTS) -
     return build_training(read_invoices(spark, data_dir), read_payments(spark, data_dir), s)
 
 
-def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model training table: one row per invoice with predictors, labels, weights and split."""
-    return training_build(spark, data_dir).table
-
+def build_training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """The model training table, checked and stored: one row per invoice with predictors, labels, weights and split.
 
-def drop_incomplete_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct payments without the incomplete last month of data."""
-    kept, _ = tr.drop_incomplete_month(read_payments(spark, data_dir))
+    Writes ``table`` partitioned by split, ``checks`` and ``filter_report``
+    under ``out_dir``, by default a fresh folder. With ``strict`` a check with violations fails the job.
+    """
+    out_dir = store_training_set(training_build(spark, data_dir), out_dir or new_output_dir(spark, "training-set"))
+    if strict:
+        ck.raise_on_violations(spark.read.parquet(f"{out_dir}/checks"), "training set")
+    return read_training_table(spark, out_dir)
+
+
+def drop_incomplete_month(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULTS.training_cutoff, out_dir: str | None = None
+) -> DataFrame:
+    """Distinct payments dated before ``cutoff`` or undated; the rule's report row is written as ``filter_report``."""
+    kept, report = tr.drop_incomplete_month(read_payments(spark, data_dir), replace(DEFAULTS, training_cutoff=cutoff))
+    write_tables(spark, "incomplete-month", {"filter_report": report}, out_dir)
     return kept.select(
         "payment_id",
         "amount",
@@ -98,14 +111,11 @@ def drop_incomplete_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def incomplete_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, report = tr.drop_incomplete_month(read_payments(spark, data_dir))
-    return report
-
-
-def invoice_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One outcome row per training invoice after the outcome rules."""
-    return training_build(spark, data_dir).outcomes.select(*tr.OUTCOME_COLUMNS)
+def invoice_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One outcome row per training invoice after the outcome rules, whose report is written as ``filter_report``."""
+    build = training_build(spark, data_dir)
+    write_tables(spark, "invoice-outcomes", {"filter_report": build.outcome_report}, out_dir)
+    return build.outcomes.select(*tr.OUTCOME_COLUMNS)
 
 
 def outcome_filter_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,19 +138,19 @@ def company_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row weights giving every company the same total, summing to the row count."""
-    return build_training_set(spark, data_dir).select(
+    return training_build(spark, data_dir).table.select(
         "invoice_id", "company_id", "inv_pct_of_company_total", "inv_company_weight"
     )
 
 
 def collection_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months to the final state and the share collected per month."""
-    return build_training_set(spark, data_dir).select("invoice_id", "forecast_date", "month_collected", "collected_per_month")
+    return training_build(spark, data_dir).table.select("invoice_id", "forecast_date", "month_collected", "collected_per_month")
 
 
 def time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time-ordered folds and the split they define."""
-    return build_training_set(spark, data_dir).select("invoice_id", "forecast_date", "forecast_date_fold", "split")
+    return training_build(spark, data_dir).table.select("invoice_id", "forecast_date", "forecast_date_fold", "split")
 
 
 def feature_checks(outcomes: DataFrame, features: DataFrame) -> DataFrame:
@@ -169,8 +179,7 @@ def feature_checks(outcomes: DataFrame, features: DataFrame) -> DataFrame:
 def validate_features(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Checks of the training feature rows against their outcome rows."""
     build = training_build(spark, data_dir)
-    outcomes = build.outcomes.withColumn("invoice_month", F.trunc("invoice_date", "month"))
-    report = feature_checks(outcomes, build.table)
+    report = feature_checks(build.outcomes, build.table)
     return ck.raise_on_violations(report, "feature checks") if strict else report
 
 
@@ -201,7 +210,7 @@ def training_set_checks(table: DataFrame) -> DataFrame:
 
 def validate_training_set(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Checks of the finished training table."""
-    report = training_set_checks(build_training_set(spark, data_dir))
+    report = training_set_checks(training_build(spark, data_dir).table)
     return ck.raise_on_violations(report, "training set checks") if strict else report
 
 
@@ -220,23 +229,35 @@ SPLIT_COLUMNS = [
 ]
 
 
-def store_training_splits(build: TrainingBuild, out_dir: str) -> str:
-    """Write the training table partitioned by split, each split's column profile and the filter report.
+def read_training_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The stored training table, all splits."""
+    return spark.read.parquet(f"{out_dir}/table").withColumn("split", F.col("split").cast("string")).select(*tr.TRAINING_COLUMNS)
+
+
+def store_training_set(build: TrainingBuild, out_dir: str) -> str:
+    """Write the training table, its checks and the filter report of its build.
 
     Layout under ``out_dir``: ``table/split=<name>/`` (rows without a split
-    under the null partition), ``profile/`` partitioned the same way, and
-    ``filter_report/``. The table is written first and the profile is
-    computed from the written files, so the ledger is built only once.
+    under the null partition), ``checks/`` and ``filter_report/``. The checks
+    run on the written table, so the ledger is built only once.
     """
     spark = build.table.sparkSession
     build.table.write.partitionBy("split").parquet(f"{out_dir}/table")
-    stored = spark.read.parquet(f"{out_dir}/table")
+    stored = read_training_table(spark, out_dir)
+    checks = feature_checks(build.outcomes, stored).unionByName(training_set_checks(stored))
+    write_tables(spark, "training-set", {"checks": checks, "filter_report": build.filter_report()}, out_dir)
+    return out_dir
+
+
+def store_training_splits(build: TrainingBuild, out_dir: str) -> str:
+    """:func:`store_training_set` and each split's column profile, as ``profile/split=<name>/``."""
+    spark = build.table.sparkSession
+    stored = read_training_table(spark, store_training_set(build, out_dir))
     splits = [r["split"] for r in stored.select("split").distinct().collect()]
     for name in splits:
         part = stored.filter(F.col("split").isNull() if name is None else F.col("split") == name)
         label = "none" if name is None else name
         profile(part.drop("split")).write.parquet(f"{out_dir}/profile/split={label}")
-    build.filter_report().write.parquet(f"{out_dir}/filter_report")
     return out_dir
 
 

@@ -35,12 +35,6 @@ def shared_root(spark: SparkSession) -> str:
     return _LOCAL_FALLBACK[key]
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable: point it at the shared root if unset."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark) + "/rdd-checkpoints")
-
-
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder in whatever store its scheme names."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -53,6 +47,14 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/cashcast/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def write_tables(spark: SparkSession, name: str, tables: dict[str, DataFrame], out_dir: str | None = None) -> str:
+    """Write each table under ``out_dir`` (a fresh folder if none is given) by its name; returns the folder."""
+    out_dir = (out_dir or new_output_dir(spark, name)).rstrip("/")
+    for part, df in tables.items():
+        df.write.parquet(f"{out_dir}/{part}")
+    return out_dir
+
+
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Materialise ``df`` as a Parquet table under the shared root and read it back.
 

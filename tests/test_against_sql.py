@@ -29,7 +29,7 @@ CASES = [
     ("point_in_time_features", ledger.point_in_time_features, ledger_sql.POINT_IN_TIME_FEATURES_SQL),
     ("invoice_end_state", ledger.invoice_end_state, ledger_sql.INVOICE_END_STATE_SQL),
     ("forecast_dates", ledger.forecast_dates, ledger_sql.FORECAST_DATES_SQL),
-    ("check_source", ledger.check_original_extract, ledger_sql.CHECK_SOURCE_SQL),
+    ("check_source", ledger.check_source, ledger_sql.CHECK_SOURCE_SQL),
     ("drop_incomplete_month", training.drop_incomplete_month, training_sql.DROP_INCOMPLETE_MONTH_SQL),
     ("invoice_outcomes", training.invoice_outcomes, training_sql.INVOICE_OUTCOMES_SQL),
     ("outcome_filter_report", training.outcome_filter_report, training_sql.OUTCOME_FILTER_REPORT_SQL),
