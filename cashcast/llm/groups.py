@@ -2,9 +2,9 @@
 
 Both helpers keep every task bounded. A bucket larger than a block is split
 into cells, each holding one pair of blocks, so its comparisons spread over
-many tasks while every pair still meets. Components are found by contracting
-the graph round by round with joins and map-side minima; no vertex's
-neighbours are ever gathered in one place.
+many tasks while every pair still meets. Components are found by reducing
+links task by task and contracting the graph with joins and map-side minima;
+no task holds more than a fixed number of links.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from cashcast.storage import cut_lineage
 
+#: Links that one task holds at once while it joins them into components.
+LINKS_PER_TASK = 1 << 20
+
 
 def bucket_cells(members: DataFrame, bucket: str, spread_by: str, block: int, payload: DataFrame | None = None) -> DataFrame:
     """Members of buckets with two rows or more, sorted by cell within partitions.
@@ -71,35 +74,59 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int)
         yield table
 
 
+def _solved(links: DataFrame, tasks: int) -> DataFrame:
+    """(node, component) as far as the links (a, b) of one task tell; every node of the task's links has a row."""
+
+    def solved(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        ends = np.concatenate([table.column("a").to_numpy(), table.column("b").to_numpy()])
+        nodes, at = np.unique(ends, return_inverse=True)
+        root = local_components(len(nodes), at[: table.num_rows], at[table.num_rows :])
+        return pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[root])], ["node", "component"])
+
+    def parts(batches):
+        held, rows = [], 0
+        for batch in batches:
+            if rows and rows + batch.num_rows > LINKS_PER_TASK:
+                yield solved(held)
+                held, rows = [], 0
+            held.append(batch)
+            rows += batch.num_rows
+        if rows:
+            yield solved(held)
+
+    return links.coalesce(tasks).mapInArrow(parts, "node long, component long")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """One row (node, component) for every node of ``edges`` (columns a, b: long, not null).
-
-    ``component`` is the same number for nodes that are connected and differs
-    otherwise; it is not itself a node. Each round renumbers all nodes with a
-    one-to-one hash, which acts as a fresh random order, and merges every node
-    into its smallest neighbour; the number of nodes left shrinks by a constant
-    factor in expectation. Each round's tables are written to the shared folder,
-    so an executor lost later costs no earlier round.
+    """One row (node, component) for every node of ``edges`` (columns a, b: long, not null) that has a link to another.
+
+    ``component`` is a node of the component, the same for all its nodes.
+    Tasks first reduce their own links to one per node. What is left after that is contracted in
+    rounds: every node merges into the neighbour (or itself) that comes first
+    in an order drawn anew each round, so nodes shrink by a constant factor in
+    expectation, until one task's share of links remains and solves the rest. Each round's tables are
+    written to the shared folder, so an executor lost later costs no earlier round.
     """
-    edges = cut_lineage(edges.filter("a <> b").select("a", "b").distinct(), "edges")
-    nodes = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
-    labels = nodes.withColumn("component", F.col("node"))
-    while not edges.isEmpty():
-        hashed = edges.select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b"))
-        both = hashed.union(hashed.select("b", "a"))
-        step = cut_lineage(both.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("to")), "merge")
-        labels = (
-            labels.withColumn("component", F.xxhash64("component"))
-            .join(step, F.col("component") == F.col("a"), "left")
-            .select("node", F.coalesce("to", "component").alias("component"))
-        )
-        first = step.select("a", F.col("to").alias("new_a"))
-        second = step.select(F.col("a").alias("b"), F.col("to").alias("new_b"))
-        edges = cut_lineage(
-            hashed.join(first, "a").join(second, "b").filter("new_a <> new_b")
-            .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct(),
-            "edges",
-        )
+    links = cut_lineage(edges.filter("a <> b").select("a", "b"), "links")
+    merges: list[DataFrame] = []
+    while (tasks := -(-links.count() // LINKS_PER_TASK)) > 1:
+        reduced = _solved(links, tasks).filter("node <> component")
+        links = cut_lineage(reduced.select(F.col("node").alias("a"), F.col("component").alias("b")), "links")
+
+        def place(node: str):
+            return F.struct(F.xxhash64(F.lit(len(merges)), node).alias("place"), F.col(node).alias("node"))
+
+        first = links.union(links.select("b", "a")).groupBy("a").agg(F.min(place("b")).alias("first"))
+        merge = cut_lineage(first.select("a", F.least("first", place("a"))["node"].alias("to")), "merge")
+        merges.append(merge)
+        left, right = merge.withColumnRenamed("to", "new_a"), merge.select(F.col("a").alias("b"), F.col("to").alias("new_b"))
+        moved = links.join(left, "a").join(right, "b").filter("new_a <> new_b")
+        links = cut_lineage(moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")), "links")
+    labels = cut_lineage(_solved(links, 1), "components")
+    for merge in reversed(merges):
+        later = labels.withColumnRenamed("node", "to")
+        labels = merge.join(later, "to", "left").select(F.col("a").alias("node"), F.coalesce("component", "to").alias("component"))
     return labels
 
 
