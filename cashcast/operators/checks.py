@@ -64,11 +64,9 @@ def failed_check(checks: Sequence[Check]) -> Column:
     return expr
 
 
-def passes(checks: Sequence[Check]) -> Column:
-    ok = F.lit(True)
-    for _, pred in checks:
-        ok = ok & ~_breaks(pred)
-    return ok
+def failed_checks(checks: Sequence[Check]) -> Column:
+    """Names of all checks a row breaks, as an array."""
+    return F.array_compact(F.array(*[F.when(_breaks(pred), F.lit(name)) for name, pred in checks]))
 
 
 def violation_counts(df: DataFrame, checks: Sequence[Check]) -> DataFrame:

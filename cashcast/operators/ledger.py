@@ -187,6 +187,11 @@ class PreparedInputs:
         )
         return self.payments.join(known, "invoice_id", "left").withColumn(QUARANTINE_REASON, reason)
 
+    @property
+    def checked_payments(self) -> DataFrame:
+        """Distinct payments; ``_known`` is null where the invoice does not exist."""
+        return self._payments_tagged
+
     def store_checked(self) -> None:
         """Write both checked inputs once, for jobs that read several of the tables below."""
         self._invoices_tagged = cut_lineage(self._invoices_tagged, "checked-invoices")

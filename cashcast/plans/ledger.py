@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,15 +29,8 @@ def _ledger(spark: SparkSession, data_dir: str, s: Settings = DEFAULTS) -> lg.Le
     return lg.build_ledger(read_invoices(spark, data_dir), read_payments(spark, data_dir), s)
 
 
-def build_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The running payment ledger, stored with all that its build set aside.
-
-    Writes ``ledger`` (one row per invoice and kept payment date),
-    ``filter_report``, and the rows failing a check with its name as
-    ``invoice_quarantine``, ``payment_quarantine`` and ``join_quarantine``
-    under ``out_dir``, by default a fresh folder. Returns the stored ledger.
-    """
-    built = _ledger(spark, data_dir)
+def store_ledger_tables(spark: SparkSession, built: lg.Ledger, out_dir: str | None = None) -> str:
+    """Write the ledger, its filter report and its quarantines; returns their folder."""
     built.inputs.store_checked()
     tables = {
         "ledger": built.rows.select(*lg.LEDGER_COLUMNS),
@@ -45,7 +39,18 @@ def build_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         "payment_quarantine": built.inputs.payment_quarantine,
         "join_quarantine": built.joined.quarantine,
     }
-    return spark.read.parquet(write_tables(spark, "ledger", tables, out_dir) + "/ledger")
+    return write_tables(spark, "ledger", tables, out_dir)
+
+
+def build_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The running payment ledger, stored with all that its build set aside.
+
+    Writes ``ledger`` (one row per invoice and kept payment date),
+    ``filter_report``, and the rows failing a check with its name as
+    ``invoice_quarantine``, ``payment_quarantine`` and ``join_quarantine``
+    under ``out_dir``, by default a fresh folder. Returns the stored ledger.
+    """
+    return spark.read.parquet(store_ledger_tables(spark, _ledger(spark, data_dir), out_dir) + "/ledger")
 
 
 def ledger_filter_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +119,15 @@ def latest_payment_date(payments: DataFrame) -> DataFrame:
     return payments.agg(F.max("transaction_date").alias("as_of"))
 
 
-def open_positions(ledger: DataFrame, payments_raw: DataFrame) -> DataFrame:
-    """Open invoices as of the latest payment date with their unpaid share and due month."""
-    as_of = latest_payment_date(payments_raw)
+def open_positions(
+    ledger: DataFrame, payments_raw: DataFrame, as_of: DataFrame | None = None, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Open invoices with their unpaid share and due month.
+
+    They are taken as of the date in the one-row table ``as_of``, by default the latest payment date.
+    ``extra`` names further invoice columns to return.
+    """
+    as_of = latest_payment_date(payments_raw) if as_of is None else as_of
     rows = with_scalars(ledger.filter(F.col("status") == F.lit("OPEN")), as_of)
     rows = rows.filter(F.col("invoice_date") <= F.col("as_of"))
     state = state_as_of(rows, F.col("as_of")).withColumnRenamed("as_of", "forecast_date")
@@ -138,6 +149,7 @@ def open_positions(ledger: DataFrame, payments_raw: DataFrame) -> DataFrame:
         remaining.alias("remaining_inv_pct"),
         (F.col("amount_inv") * remaining).alias("unpaid_amount"),
         (F.col("amount_inv") * remaining * F.col("root_exchange_rate_value_inv")).alias("unpaid_usd"),
+        *extra,
     )
 
 
