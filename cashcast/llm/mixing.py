@@ -89,20 +89,31 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs:
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The documents of the mix with all columns of ``docs``, each as often as the mix takes it.
 
-    The document at a source's cut stays whole if at least half of it is
-    taken. Texts are not shuffled: each source's full passes and the key at
-    which its last pass ends decide for every row where it is read. Rows
-    that share a doc_id share its fate; documents without words are taken like their neighbours in the order.
+    The document at a source's cut gives its first words up to the budget, so a source's words add up to its
+    rounded target; ``n_chars``, if there, follows the text. Texts are not shuffled but for the
+    documents at a cut: each source's full passes and the key at which its last pass
+    ends decide for every row where it is read. Documents without words are taken like their neighbours in the order.
     """
     mix = cut_lineage(mix_sources(docs, **settings), "mix")
-    passes = F.floor(F.col("taken") / F.col("size"))
-    extra = F.col("taken") * 2 >= F.col("size") * (F.col("least") * 2 + 1)
-    sized = mix.filter("size > 0")
-    least = sized.groupBy("source").agg(F.min(passes).alias("least")).withColumnRenamed("source", "_source")
-    cuts = join_small(sized, least, F.col("source").eqNullSafe(F.col("_source")), "inner")
-    cuts = cuts.groupBy(F.col("source").alias("_source"), "least").agg(F.max(F.when(extra, F.col("order_key").bitwiseXOR(F.lit(-(2**63))))).alias("last_key"))
-    seed = settings.get("seed", SEED)
-    taken = join_small(docs, cuts, F.col("source").eqNullSafe(F.col("_source")), "inner")
-    more = F.coalesce(order_key(seed).bitwiseXOR(F.lit(-(2**63))) <= F.col("last_key"), F.lit(False)).cast("int")
-    copies = (F.col("least") + more).cast("int")
-    return taken.withColumn("_copies", F.explode(F.array_repeat(F.lit(1), copies))).select(*docs.columns)
+    order = lambda key: key.bitwiseXOR(F.lit(-(2**63)))
+    passes = F.floor(F.round("target").cast("long") / F.col("source_size"))
+    last = mix.filter("size > 0").select("source", passes.alias("passes"), order(F.col("order_key")).alias("key"), (F.col("taken") - passes * F.col("size")).alias("words"))
+    by_key = last.groupBy("source", "passes", "key").agg(F.sum("words").alias("words"))
+    end = F.max(F.when(F.col("words") > 0, F.struct("key", "words")))
+    cuts = by_key.groupBy(F.col("source").alias("_source"), F.col("passes").alias("_passes")).agg(end.alias("_end"))
+    keyed = docs.withColumn("_key", order(order_key(settings.get("seed", SEED))))
+    placed = join_small(keyed, cuts, F.col("source").eqNullSafe(F.col("_source")), "inner")
+    copies = F.col("_passes") + F.coalesce(F.col("_key") < F.col("_end")["key"], F.lit(False)).cast("int")
+    whole = placed.withColumn("_copies", F.explode(F.array_repeat(F.lit(1), copies.cast("int")))).select(*docs.columns)
+
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
+    earlier = Window.partitionBy("_source").orderBy("doc_id", "_size").rowsBetween(Window.unboundedPreceding, -1)
+    at_cut = placed.filter(F.col("_key") == F.col("_end")["key"]).withColumn("_size", size)
+    at_cut = at_cut.withColumn("_left", F.col("_end")["words"] - F.coalesce(F.sum("_size").over(earlier), F.lit(0))).filter("_left > 0")
+    spaced_words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+    first_words = F.array_join(F.slice(spaced_words, F.lit(1), F.col("_left").cast("int")), "")
+    part = at_cut.withColumn("text", F.when(F.col("_left") < F.col("_size"), first_words).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        kept = F.when(F.col("_left") < F.col("_size"), F.char_length("text")).otherwise(F.col("n_chars"))
+        part = part.withColumn("n_chars", kept.cast(docs.schema["n_chars"].dataType))
+    return whole.unionByName(part.select(*docs.columns))
