@@ -2,15 +2,16 @@
 
 Every pair of neighbouring words of a document is joined with the places of
 the same pair in known phrases and notices. Hits of one copied passage share
-the difference between document and template position, its diagonal. Votes are added up by diagonal, diagonals a
-few words apart are merged, and a span counts if enough of its template is covered.
+the difference between document and template position, its diagonal. Votes are added up by diagonal and diagonals a
+few words apart are merged. Each merged span is then verified: it counts if enough different places of its template
+are found in the template's order.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -22,7 +23,7 @@ PHRASES = {
     "general public license": "gpl",
 }
 
-#: Notices in common use, with the license's label.
+#: Notices in common use, of at most 64 words, with the license's label.
 NOTICES = {
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
     "Released under the MIT License": "mit",
@@ -51,6 +52,28 @@ def _template_rows() -> list[tuple[int, str, bool, int, int, str, str]]:
     return rows
 
 
+def _in_order(diagonals: Column) -> Column:
+    """Most template places that hits of merged diagonals (diagonal, places as bits) find in order.
+
+    Each place counts once, and from one to the next the text may gain or lose SHIFT words, so the
+    length of a span is bounded by that of its template.
+    """
+    hit = lambda diagonal, at: F.struct((diagonal + at).alias("place"), at.alias("at"), diagonal.alias("diagonal"))
+    places = lambda bits: F.filter(F.sequence(F.lit(0), F.lit(63)), lambda at: F.getbit(bits, at) == 1)
+    hits = F.array_sort(F.flatten(F.transform(diagonals, lambda d: F.transform(places(d["places"]), lambda at: hit(d["diagonal"], at)))))
+    chain = "struct<best:int,near:array<struct<place:int,at:int,diagonal:int,found:int>>>"
+
+    def add(done: Column, new: Column) -> Column:
+        near = F.filter(done["near"], lambda h: h["place"] >= new["place"] - F.lit(64 + SHIFT))
+        fits = lambda h: (h["at"] < new["at"]) & (h["place"] < new["place"]) & (F.abs(new["diagonal"] - h["diagonal"]) <= SHIFT)
+        found = F.coalesce(F.array_max(F.transform(F.filter(near, fits), lambda h: h["found"])), F.lit(0)) + 1
+        added = F.array(F.struct(new["place"].alias("place"), new["at"].alias("at"), new["diagonal"].alias("diagonal"), found.alias("found")))
+        return F.struct(F.greatest(done["best"], found).alias("best"), F.concat(near, added).alias("near")).cast(chain)
+
+    none = F.struct(F.lit(0).alias("best"), F.array().alias("near")).cast(chain)
+    return F.aggregate(hits, none, add, lambda done: done["best"])
+
+
 def license_scan(docs: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """One row for each row of ``docs``: doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score.
 
@@ -72,12 +95,16 @@ def license_scan(docs: DataFrame, coverage: float = COVERAGE) -> DataFrame:
         .withColumn("diagonal", F.col("place") - F.col("at"))
     )
     key = ["doc_id", "row", "n_words", "template", "label", "phrase", "pairs"]
-    votes = hits.groupBy(*key, "diagonal").agg(F.count("at").alias("votes"))
+    votes = hits.groupBy(*key, "diagonal").agg(F.coalesce(F.bit_or(F.expr("shiftleft(1L, at)")), F.lit(0)).alias("places"))
     in_order = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > SHIFT
     runs = votes.withColumn("run", F.sum(F.when(F.col("phrase") | F.coalesce(apart, F.lit(True)), 1).otherwise(0)).over(in_order))
-    spans = runs.groupBy(*key, "run").agg(F.min("diagonal").alias("start"), F.sum("votes").alias("votes"))
-    covered = F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))
+    spans = runs.groupBy(*key, "run").agg(
+        F.min("diagonal").alias("start"), F.bit_or("places").alias("places"), F.collect_list(F.struct("diagonal", "places")).alias("diagonals")
+    )
+    in_order = F.when(F.size("diagonals") > 1, _in_order(F.col("diagonals"))).otherwise(F.bit_count("places"))
+    spans = spans.withColumn("votes", in_order)
+    covered = F.col("votes") / F.col("pairs")
     base = F.col("phrase") & (F.col("votes") == F.col("pairs"))
     found = base | (~F.col("phrase") & (covered >= coverage))
 
