@@ -1,17 +1,15 @@
 """Main text of web pages by wrapper induction.
 
-Two pages of every host stand for its template. Each other page's DOM tree is
-aligned with one of them by simple tree matching: the matching keeps children
-in order and maximises the number of nodes with equal tags. Subtrees whose whole text is the same on
-both pages are template; the slot with most varying text is the content. Navigation, notices,
-forms and the like are left out by their tags, roles and class names,
+Every page lists its blocks outside articles by path and text. A block that recurs on
+pages of its host with different articles is template; copies of one article count once, and no page
+votes on the block that holds its own longest text. The slot with most other text is
+the content. Navigation, notices, forms and the like are left out by their tags, roles and class names,
 also on hosts with a single page.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
 import zlib
 from collections.abc import Iterator
@@ -44,15 +42,19 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)"
 TEMPLATE_ROWS = 20_000
+#: A block is template if at least this share of its host's different articles, and two, stand beside it.
+RECURS = 0.2
+#: An inner element is the content if it holds this share of the outer one's own text.
+MOST = 0.7
 
 
 class Node:
     """An element or, with tag None, a run of text."""
 
-    __slots__ = ("children", "mark", "skipped", "tag", "text")
+    __slots__ = ("block", "children", "mark", "skipped", "tag", "text")
 
     def __init__(self, tag: str | None, text: str = "", skipped: bool = False):
-        self.tag, self.text, self.skipped, self.children, self.mark = tag, text, skipped, [], 0
+        self.tag, self.text, self.skipped, self.children, self.mark, self.block = tag, text, skipped, [], 0, 0
 
 
 def parse(page: str) -> Node:
@@ -97,60 +99,51 @@ def parse(page: str) -> Node:
     return root
 
 
-def skeleton(node: Node) -> list:
-    """The tree as nested lists [tag, checksum of all text, children], small enough to send to every task."""
-    if node.tag is None:
-        return ["", zlib.crc32(" ".join(node.text.split()).encode("utf-8", "surrogatepass")), []]
-    children = [skeleton(c) for c in node.children if c.tag is not None or c.text.strip()]
-    return [node.tag, zlib.crc32("".join([f"{c[0]}{c[1]}," for c in children]).encode()), children]
+def checksum(text: str, start: int = 0) -> int:
+    return zlib.crc32(text.encode("utf-8", "surrogatepass"), start)
 
 
-def tree_matching(left: list, right: list) -> tuple[int, list[tuple[list, list]]]:
-    """Size of the largest order-keeping match of two skeletons with equal roots, and the pairs of it.
+def number_blocks(node: Node, path: int | None = 0) -> int:
+    """Checksum of all text under a node; gives every block outside articles its number, made of path and text."""
+    if node.tag is None:
+        return checksum(" ".join(node.text.split()))
+    if path is not None:
+        path = None if node.tag == "article" or node.skipped else checksum(f"/{node.tag}", path)
+    text = checksum(",".join([f"{c.tag}{number_blocks(c, path)}" for c in node.children if c.tag is not None or c.text.strip()]))
+    if path is not None and node.tag != "main" and node.tag not in INLINE and node.tag not in VOID:
+        node.block = (path << 31 | text >> 1) + 1
+    return text
+
+
+def _under(node: Node, tags: tuple[str, ...] = ()) -> Iterator[Node]:
+    """The nodes under a node that are not skipped, or those with one of ``tags``."""
+    for child in node.children:
+        if not child.skipped:
+            if not tags or child.tag in tags:
+                yield child
+            yield from _under(child, tags)
+
+
+def page_blocks(page: str | None) -> tuple[int, list[int]]:
+    """Checksum of the longest text of the page's article, and the numbers of the blocks that don't hold it."""
+    root = parse(page or "")
+    number_blocks(root)
+    inside = list(_under(root, ("article",))) or list(_under(root, ("main",))) or [root]
+    longest = max((n for top in inside for n in _under(top) if n.tag is None), key=lambda n: len(n.text.strip()), default=None)
+    found = set()
 
-    Nodes that hold one text each, most of an article, are matched without a further table.
-    """
-    if left[0] != right[0]:
-        return 0, []
-    if left[1] == right[1]:
-        return 1 + len(left[2]), [(left, right)]
-    rows, columns = left[2], right[2]
-    best = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)]
-    pairs: dict[tuple[int, int], list] = {}
-    for i, a in enumerate(rows):
-        above, here = best[i], best[i + 1]
-        for j, b in enumerate(columns):
-            most = above[j + 1] if above[j + 1] >= here[j] else here[j]
-            if a[0] == b[0]:
-                below = None
-                if not a[2] or not b[2]:
-                    size = 1
-                elif len(a[2]) == 1 == len(b[2]) and not a[2][0][0] and not b[2][0][0]:
-                    size = 2
-                else:
-                    size, below = tree_matching(a, b)
-                if above[j] + size > most:
-                    most = above[j] + size
-                    pairs[i, j] = below or [(a, b)]
-            here[j + 1] = most
-    found = [(left, right)]
-    i, j = len(rows), len(columns)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            found += pairs[i - 1, j - 1]
-            i, j = i - 1, j - 1
-    return 1 + best[-1][-1], found
-
-
-def _constant(page: list, template: list | None) -> set[int]:
-    """Identities of the page's skeleton nodes whose whole text is the same in the template."""
-    if template is None:
-        return set()
-    return {id(a) for a, b in tree_matching(page, template)[1] if a[1] == b[1] and a[0]}
+    def collect(node: Node) -> bool:
+        if node.tag is None:
+            return node is longest
+        if node.skipped:
+            return False
+        holds = any([collect(c) for c in node.children])
+        if node.block and not holds:
+            found.add(node.block)
+        return holds
+
+    collect(root)
+    return checksum(" ".join(longest.text.split())) if longest else 0, sorted(found)
 
 
 def _blocks(node: Node) -> Iterator[str]:
@@ -165,82 +158,74 @@ def _blocks(node: Node) -> Iterator[str]:
         yield edge
 
 
-def main_text(page: str | None, template: list | None = None) -> str:
-    """The page's article as one line; ``template`` is the skeleton of another page of its host."""
+def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
+    """The page's article as one line; ``template`` has the numbers of blocks that recur on its host."""
     root = parse(page or "")
-    same = skeleton(root)
-    constant = _constant(same, template)
+    if template:
+        number_blocks(root)
 
-    def weigh(node: Node, shape: list) -> int:
-        """Length of the varying text; marks it on every node and skips constant parts."""
+    def weigh(node: Node) -> int:
+        """Length of the page's own text; marks it on every node and skips template blocks."""
         if node.tag is None:
             return len(node.text.strip())
-        if node.skipped or id(shape) in constant:
-            node.mark = 0
-            return 0
-        kept = [c for c in node.children if c.tag is not None or c.text.strip()]
-        node.mark = sum(map(weigh, kept, shape[2]))
+        node.skipped = node.skipped or node.block in template
+        node.mark = 0 if node.skipped else sum(map(weigh, node.children))
         return node.mark
 
-    def slots(node: Node) -> Iterator[Node]:
-        if node.tag in ("article", "main"):
-            yield node
-        for child in node.children:
-            if child.tag is not None and not child.skipped:
-                yield from slots(child)
-
-    total = weigh(root, same)
-    content = max(slots(root), key=lambda n: n.mark, default=None)
+    total = weigh(root)
+    content = max(_under(root, ("article", "main")), key=lambda n: n.mark, default=None)
     if content is None or not content.mark:
         content = root
-        while total and (inner := next((c for c in content.children if c.tag in SCOPE and c.mark >= 0.7 * total), None)):
+        while total and (inner := next((c for c in content.children if c.tag in SCOPE and c.mark >= MOST * total), None)):
             content = inner
         for child in content.children:
-            child.skipped = child.skipped or child.tag == "header" or bool(total) and child.tag in SCOPE and not child.mark
+            child.skipped = child.skipped or child.tag == "header"
     return " ".join("".join(_blocks(content)).split())
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """Skeletons of two pages of each host, the first and the last by a hash: host, first, first_place, second."""
-    placed = pages.filter("host is not null").withColumn("place", F.xxhash64("page_id"))
-    ends = placed.groupBy("host").agg(F.array_distinct(F.array(F.min("place"), F.max("place"))).alias("places"))
-    picked = cut_lineage(ends.select("host", F.explode("places").alias("place")), "picked-pages")
-    marked = join_small(placed, picked, ["host", "place"], "left_semi", TEMPLATE_ROWS)
+    """Numbers of the blocks that recur beside different articles of each host, joined by commas: host, template.
+
+    Block 0 stands for the whole page, so it counts the host's different articles. A block has to recur beside a
+    share of them, which bounds the template by the length of a few pages.
+    """
 
-    def shapes(batches):
+    def listed(batches):
         for batch in batches:
-            found = [json.dumps(skeleton(parse(h or ""))) for h in batch.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("place"), pa.array(found, pa.string())], ["host", "place", "shape"])
+            found = [page_blocks(h) for h in batch.column("html").to_pylist()]
+            columns = [batch.column("host"), pa.array([f[0] for f in found], pa.int64()), pa.array([[0, *f[1]] for f in found], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "article", "blocks"])
 
-    shaped = marked.select("host", "place", "html").mapInArrow(shapes, "host string, place long, shape string")
-    return shaped.groupBy("host").agg(
-        F.min_by("shape", "place").alias("first"), F.min("place").alias("first_place"), F.max_by("shape", "place").alias("second")
-    )
+    blocks = pages.filter("host is not null").select("host", "html").mapInArrow(listed, "host string, article long, blocks array<long>")
+    beside = blocks.select("host", "article", F.explode("blocks").alias("block")).distinct()
+    counts = cut_lineage(beside.groupBy("host", "block").agg(F.count("*").alias("articles")).filter("articles > 1"), "page-blocks")
+    totals = counts.filter("block = 0").select("host", F.col("articles").alias("total"))
+    recurring = join_small(counts.filter("block != 0"), totals, "host", "inner").filter(F.col("articles") >= RECURS * F.col("total"))
+    return recurring.groupBy("host").agg(F.array_join(F.array_sort(F.collect_list("block")), ",").alias("template"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """One row for each row of ``pages`` (page_id, url, html): page_id, url, text, n_chars.
 
     ``text`` is one line and empty if the page is null, empty or all template.
-    Pages without a host, or alone on it, are judged without a template.
+    Pages without a host, or on a host with a single article, are judged without a template.
     """
     hosted = pages.select("page_id", "url", "html", F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit("")).alias("host"))
     templates = cut_lineage(host_templates(hosted), "page-templates")
     joined = join_small(hosted, templates, "host", "left", TEMPLATE_ROWS)
-    other = F.when(F.xxhash64("page_id") != F.col("first_place"), F.col("first")).when(F.col("first") != F.col("second"), F.col("second"))
 
     def texts(batches):
-        shapes: dict[str, list] = {}
+        known: dict[str | None, frozenset[int]] = {None: frozenset()}
         for batch in batches:
             found = []
-            for page, shape in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist()):
-                if shape and shape not in shapes:
-                    if len(shapes) > 1000:
-                        shapes.clear()
-                    shapes[shape] = json.loads(shape)
-                found.append(main_text(page, shapes[shape] if shape else None))
+            for page, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist()):
+                if template not in known:
+                    if len(known) > 1000:
+                        known = {None: frozenset()}
+                    known[template] = frozenset(map(int, template.split(",")))
+                found.append(main_text(page, known[template]))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(found, pa.string())], ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    ready = joined.select("page_id", "url", "html", other.alias("template"))
+    ready = joined.select("page_id", "url", "html", "template")
     return ready.mapInArrow(texts, f"page_id {kind}, url string, text string").withColumn("n_chars", F.char_length("text").cast("long"))
