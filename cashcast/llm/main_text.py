@@ -180,6 +180,9 @@ def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
             content = inner
         for child in content.children:
             child.skipped = child.skipped or child.tag == "header"
+    elif content.tag == "main":
+        article = max(_under(content, ("article",)), key=lambda n: n.mark, default=content)
+        content = article if article.mark >= MOST * content.mark else content
     return " ".join("".join(_blocks(content)).split())
 
 
