@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashcast.llm import embedding_dedup, exact_dedup, language, licenses, main_text, mixing, packing, personal_data, simhash, warc
+from cashcast.llm import embedding_dedup, exact_dedup, language, licenses, main_text, mixing, packing, personal_data, simhash, top_k, warc
 from cashcast.sources.tables import read_table
 
 
@@ -59,3 +59,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, with the documents held out from training marked."""
     found = language.identify_language(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
     return found.select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return top_k.top_inner_products(vectors, vectors.filter("vec_id % 50 = 0"))
