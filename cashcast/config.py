@@ -26,9 +26,8 @@ class Settings:
     last_test_fold: int = 4
     # Currency with too few invoices to model.
     thin_currency: str = "NZD"
-    # Invoices with more payment rows than this are built with aggregates instead of per-invoice windows,
-    # so a single very large invoice is spread over many tasks.
-    hot_invoice_payments: int = 100_000
+    # Payments of one invoice that one task handles, about; an invoice with more is spread over several.
+    payments_per_range: int = 1_000_000
     # Largest grouped table that may be broadcast to every task.
     broadcast_max_rows: int = 200_000
 

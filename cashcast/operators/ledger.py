@@ -1,12 +1,13 @@
 """Validated inputs, the invoice-payment join and the running payment ledger.
 
 Plan shape: invoices and payments are deduplicated with map-side combining,
-then hash-partitioned once on the invoice id. The orphan test, the
-invoice-payment join and every ledger window share that partitioning, so the
-ledger costs one shuffle per input. Windows are per invoice, whose payment
-count is small (tens at most), and all use one ordering, so a single sort
-serves the running share and both deduplication passes. The data horizon is
-a one-row aggregate joined back as a broadcast scalar.
+then hash-partitioned once on the invoice id and range. A range is a run of an
+invoice's payments in ledger order; an invoice has one unless it has more
+payments than a task should hold. The join and the windows over ranges share
+that partitioning and one sort, so the ledger costs one shuffle per input, and
+the rows are written once with their running shares for all later steps. Shares
+are added as exact decimals, so sums carried from range to range give the same
+rows wherever an invoice is cut. The data horizon is a one-row aggregate joined back as a broadcast scalar.
 """
 
 from __future__ import annotations
@@ -163,6 +164,7 @@ class PreparedInputs:
         self.invoice_rules = invoice_rules(s)
         self.n_payment_rules = len(self.payment_rules)
         self.n_invoice_rules = len(self.invoice_rules)
+        self._checked: DataFrame | None = None
 
     @cached_property
     def invoices(self) -> DataFrame:
@@ -196,7 +198,7 @@ class PreparedInputs:
         """Write both checked inputs once, for jobs that read several of the tables below."""
         self._invoices_tagged = cut_lineage(self._invoices_tagged, "checked-invoices")
         self.invoices = self._invoices_tagged.drop(QUARANTINE_REASON)
-        self._payments_tagged = cut_lineage(self._payments_tagged, "checked-payments")
+        self._payments_tagged = self._checked = cut_lineage(self._payments_tagged, "checked-payments")
 
     @cached_property
     def valid_invoices(self) -> DataFrame:
@@ -216,6 +218,12 @@ class PreparedInputs:
     def kept_payments(self) -> DataFrame:
         return apply_rules(self.valid_payments, self.payment_rules)
 
+    @cached_property
+    def joinable_payments(self) -> DataFrame:
+        """Kept payments and orphans, which a join to kept invoices leaves out, so it needs no join to find them first."""
+        passed = self._checked if self._checked is not None else self.payments
+        return apply_rules(passed.filter(ck.failed_check(ck.payment_checks()).isNull()), self.payment_rules)
+
     @cached_property
     def invoice_quarantine(self) -> DataFrame:
         return self._invoices_tagged.filter(F.col(QUARANTINE_REASON).isNotNull())
@@ -243,19 +251,48 @@ def prepare_inputs(invoices_raw: DataFrame, payments_raw: DataFrame, s: Settings
     return PreparedInputs(invoices_raw, payments_raw, s)
 
 
-def _joined_rows(kept_invoices: DataFrame, kept_payments: DataFrame) -> DataFrame:
-    """Left join with ``_inv`` / ``_pmt`` suffixes and the joined-payment checks as flags."""
-    i = kept_invoices.withColumn(
-        "converted_amount", F.col("amount") * F.col("root_exchange_rate_value")
-    ).alias("i")
-    p = kept_payments.alias("p")
+PAYMENT_ORDER = ["transaction_date", "payment_seq", "payment_id"]
+
+#: Payments drawn for each range when invoices with very many payments are cut.
+DRAWN_PER_RANGE = 100
+
+
+def range_starts(payments: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+    """(invoice_id, starts): where the second and later ranges of an invoice's payments start, in ledger order.
+
+    Read off a fixed hash sample, so ranges hold about ``s.payments_per_range`` rows. Invoices that fit one range have no
+    row, so the result has at most one start for every range that the payments fill.
+    """
+    one_in = max(1, s.payments_per_range // DRAWN_PER_RANGE)
+    drawn = payments.filter(F.pmod(F.xxhash64("payment_id"), F.lit(one_in)) == 0).select("invoice_id", *PAYMENT_ORDER).distinct()
+    numbered = drawn.withColumn("_n", F.row_number().over(ledger_order()))
+    starts = numbered.filter(F.col("_n") % max(2, s.payments_per_range // one_in) == 0)
+    return starts.groupBy("invoice_id").agg(F.sort_array(F.collect_list(F.struct(*PAYMENT_ORDER))).alias("starts"))
+
+
+def _joined_rows(kept_invoices: DataFrame, kept_payments: DataFrame, starts: DataFrame | None = None) -> DataFrame:
+    """Left join with ``_inv`` / ``_pmt`` suffixes and the joined-payment checks as flags.
+
+    With ``starts`` the join is by invoice and ``range``, and ``ranges`` tells how many the invoice has.
+    """
+    keys, i, p = ["invoice_id"], kept_invoices, kept_payments
+    if starts is not None:
+        keys = ["invoice_id", "range"]
+        others = F.coalesce(F.size("starts"), F.lit(0))
+        i = join_small(i, starts, "invoice_id").withColumn("ranges", others + 1).withColumn("range", F.explode(F.sequence(F.lit(0), others))).drop("starts")
+        passed = F.size(F.filter("starts", lambda start: start <= F.struct(*PAYMENT_ORDER)))
+        p = join_small(p, starts, "invoice_id").withColumn("range", F.coalesce(passed, F.lit(0))).drop("starts")
+    i = i.withColumn("converted_amount", F.col("amount") * F.col("root_exchange_rate_value")).alias("i")
+    p = p.alias("p")
     c = F.col
-    joined = i.join(p, c("i.invoice_id") == c("p.invoice_id"), "left")
+    matches = c("i.invoice_id") == c("p.invoice_id")
+    joined = i.join(p, matches & (c("i.range") == c("p.range")) if starts is not None else matches, "left")
     has_payment = c("p.payment_id").isNotNull()
     exceeds = has_payment & F.coalesce(c("p.amount") > c("i.amount"), F.lit(False))
     mismatch = has_payment & F.coalesce(c("p.company_id") != c("i.company_id"), F.lit(False))
     return joined.select(
-        c("i.invoice_id").alias("invoice_id"),
+        *[c(f"i.{key}").alias(key) for key in keys],
+        *(["ranges"] if starts is not None else []),
         c("i.company_id").alias("company_id"),
         "i.customer_id",
         "i.currency",
@@ -291,81 +328,113 @@ _PAYMENT_SIDE = [
     "converted_amount_pmt",
 ]
 
+#: Whether a joined row is no payment that counts. In ledger order such rows come last.
+_ASIDE = "_aside"
+_HELPERS = ["range", "ranges", _ASIDE, "_running", "_next", "_unpaid"]
 
-def join_payments(kept_invoices: DataFrame, kept_payments: DataFrame, hot: DataFrame | None = None) -> "JoinedPayments":
-    """Join kept invoices to kept payments and fix each invoice's last open date.
+#: Exact sums, so that carrying them from range to range changes nothing.
+_SHARES = "decimal(37,24)"
 
-    Payments above their invoice or billed by another company are set aside;
-    an invoice left with no payment keeps one row with null payment columns.
+
+def _in_order(*keys: str) -> Window:
+    return Window.partitionBy(*keys).orderBy(_ASIDE, *PAYMENT_ORDER)
+
+
+def _running_shares(joined: DataFrame) -> DataFrame:
+    """Joined rows with the share each payment adds, and the sum of shares in its range up to it and up to the next one."""
+    counts = F.col("payment_id").isNotNull() & F.col(QUARANTINE_REASON).isNull()
+    rows = joined.withColumn(_ASIDE, ~counts).withColumn("amount_pmt_pct", F.when(counts, F.col("amount_pmt") / F.col("amount_inv")))
+    order, added = _in_order("invoice_id", "range"), F.col("amount_pmt_pct").cast(_SHARES)
+    running = F.sum(added).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(_SHARES)
+    return rows.withColumns({"_running": running, "_next": running + F.lead(added).over(order)})
+
+
+def _with_ledger_flags(rows: DataFrame, *keys: str) -> DataFrame:
+    """Add the rounded running share, and whether a row is in the ledger as far as rows with the same ``keys`` tell.
+
+    ``amount_pmt_pct_cum`` is the running sum rounded half to even at 4 places, so payments within 0.005% of the amount
+    count as collecting it. Of payments up to a share of 1, the ledger keeps each date's last row, then each share's
+    first; shares only grow, so that is a row above all earlier dates. An invoice without a payment that counts keeps
+    its first row, with share 0.
     """
-    return JoinedPayments(_joined_rows(kept_invoices, kept_payments), hot)
+    order, date = _in_order(*keys), F.col("transaction_date")
+
+    def share(total: str) -> Column:
+        return round_even(F.col(total).cast("double"), 4)
+
+    goes_on = (F.lead("transaction_date").over(order) == date) & ~F.lead(_ASIDE).over(order) & (share("_next") <= 1)
+    ends_date = ~F.col(_ASIDE) & (share("_running") <= 1) & ~F.coalesce(goes_on, F.lit(False))
+    rows = rows.withColumns({
+        "amount_pmt_pct_cum": F.coalesce(share("_running"), F.lit(0.0)),
+        "_unpaid": F.col(_ASIDE) & (F.row_number().over(order) == 1),
+        "_date_share": F.when(ends_date, share("_running")),
+    })
+    earlier = F.max("_date_share").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    kept = F.col("_unpaid") | F.coalesce(F.col("_date_share") > F.coalesce(earlier, F.lit(-1.0)), F.lit(False))
+    return rows.withColumn("_in_ledger", kept).drop("_date_share")
+
+
+def _carried(rows: DataFrame) -> DataFrame:
+    """Rows of invoices with several ranges, their sums carried on from range to range.
+
+    One row per range is enough to carry. Ranges first keep what can be in the ledger by their own rows; the rest, at
+    most a row per date and range, is decided per invoice.
+    """
+    totals = rows.groupBy("invoice_id", "range").agg(F.max("_running").alias("_total"))
+    earlier = Window.partitionBy("invoice_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select("invoice_id", "range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).cast(_SHARES).alias("_before"))
+    rows = rows.join(totals, ["invoice_id", "range"])
+    rows = rows.withColumns({total: (F.col("_before") + F.col(total)).cast(_SHARES) for total in ("_running", "_next")}).drop("_before")
+    own = cut_lineage(_with_ledger_flags(rows, "invoice_id", "range"), "carried-shares")
+    left = own.filter("_in_ledger").withColumn("_next", F.lead("_running").over(_in_order("invoice_id")))
+    rest = own.filter("not _in_ledger").withColumn("_unpaid", F.lit(False))
+    return _with_ledger_flags(left, "invoice_id").unionByName(rest)
 
 
 class JoinedPayments:
-    """The invoice-payment join and the tables derived from it, built on first use."""
+    """Kept invoices joined to kept payments, and the tables derived from that, built on first use.
+
+    Payments above their invoice or billed by another company are set aside;
+    an invoice left with no payment keeps one row with null payment columns.
+    """
 
-    def __init__(self, raw: DataFrame, hot: DataFrame | None = None):
-        self.raw = raw
-        self.hot = hot
+    def __init__(self, kept_invoices: DataFrame, kept_payments: DataFrame, s: Settings = DEFAULTS):
+        self._invoices, self._payments, self._s = kept_invoices, kept_payments, s
 
     @cached_property
-    def _kept(self) -> DataFrame:
-        """Good payment rows, plus one row per invoice that has none, its payment columns null.
+    def _shares(self) -> DataFrame:
+        """Every joined row with its running share and whether it is in the ledger.
 
-        Invoices in ``hot`` get both from aggregates per invoice (a count of
-        good rows and the first row), which combine map-side; the others use
-        windows per invoice.
+        Written once: the horizon, the ledger and the quarantine all read it, and without the cut
+        each would rerun the scans, the join and the windows.
         """
-        good = F.col("payment_id").isNotNull() & F.col(QUARANTINE_REASON).isNull()
-        cold, heavy = _split(self.raw, self.hot)
-        whole = ledger_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        flagged = cold.select(
-            "*",
-            good.alias("_good"),
-            F.count_if(good).over(whole).alias("_n_good"),
-            F.row_number().over(ledger_order()).alias("_rank"),
-        )
-        kept = flagged.filter(F.col("_good") | ((F.col("_n_good") == 0) & (F.col("_rank") == 1))).drop(
-            "_n_good", "_rank"
-        )
-        if heavy is not None:
-            record = F.struct(*[F.col(c) for c in self.raw.columns])
-            order = F.struct("transaction_date", "payment_seq", "payment_id")
-            per_invoice = heavy.groupBy("invoice_id").agg(
-                F.count_if(good).alias("_n_good"), F.min_by(record, order).alias("_first")
-            )
-            unpaid = per_invoice.filter(F.col("_n_good") == 0).select("_first.*").withColumn("_good", F.lit(False))
-            kept = kept.unionByName(heavy.filter(good).withColumn("_good", F.lit(True))).unionByName(unpaid)
-        payment_side = set(_PAYMENT_SIDE)
-        cols = [
-            F.when(F.col("_good"), F.col(c)).alias(c) if c in payment_side else F.col(c)
-            for c in self.raw.columns
-            if c not in ("company_id_pmt", "received_at", QUARANTINE_REASON)
-        ]
-        # Written once: the horizon and the ledger rows both read it, and without the cut
-        # each would rerun the scans, the join and the per-invoice windows.
-        return cut_lineage(kept.select(*cols), "joined-payments")
+        starts = cut_lineage(range_starts(self._payments, self._s), "range-starts")
+        rows = _running_shares(_joined_rows(self._invoices, self._payments, starts))
+        rows = cut_lineage(_with_ledger_flags(rows, "invoice_id", "range"), "running-shares")
+        return rows if starts.isEmpty() else rows.filter("ranges = 1").unionByName(_carried(rows.filter("ranges > 1")))
+
+    @cached_property
+    def kept(self) -> DataFrame:
+        """Payments that count, plus one row per invoice that has none, its payment columns null."""
+        rows = self._shares.filter(~F.col(_ASIDE) | F.col("_unpaid"))
+        shown = [F.when(~F.col(_ASIDE), F.col(c)).alias(c) if c in _PAYMENT_SIDE else F.col(c) for c in rows.columns]
+        return rows.select(*shown).drop("company_id_pmt", "received_at", QUARANTINE_REASON, *_HELPERS)
 
     @cached_property
     def horizon(self) -> DataFrame:
         """One row: the latest joined transaction date."""
-        return self._kept.agg(F.max("transaction_date").alias("horizon"))
+        return self.kept.agg(F.max("transaction_date").alias("horizon"))
 
     @cached_property
     def rows(self) -> DataFrame:
-        """One row per invoice and kept payment; unpaid invoices once, dated at the horizon."""
-        kept = self._kept
-        others = [c for c in kept.columns if c != "transaction_date"]
-        return with_scalars(kept, self.horizon).select(
-            *others,
-            F.coalesce(F.col("transaction_date"), F.col("horizon")).alias("transaction_date"),
-            F.least(F.col("cleared_date"), F.col("horizon")).alias("final_date_open"),
-        )
+        """One row per invoice and kept payment with its running share; unpaid invoices once, dated at the horizon."""
+        return with_horizon(self.kept, self.horizon)
 
     @cached_property
     def quarantine(self) -> DataFrame:
         """Joined payments failing the joined checks, with the reason."""
-        return self.raw.filter(F.col("payment_id").isNotNull() & F.col(QUARANTINE_REASON).isNotNull())
+        failed = self._shares.filter(F.col("payment_id").isNotNull() & F.col(QUARANTINE_REASON).isNotNull())
+        return failed.drop("amount_pmt_pct", "amount_pmt_pct_cum", "_in_ledger", *_HELPERS)
 
     @cached_property
     def checks(self) -> DataFrame:
@@ -373,7 +442,7 @@ class JoinedPayments:
         mismatch = F.col("payment_id").isNotNull() & F.coalesce(
             F.col("company_id_pmt") != F.col("company_id"), F.lit(False)
         )
-        counts = self.raw.agg(
+        counts = _joined_rows(self._invoices, self._payments).agg(
             F.count_if(F.col(QUARANTINE_REASON) == "payment_exceeds_invoice").alias("a"),
             F.count_if(mismatch).alias("b"),
         )
@@ -387,127 +456,6 @@ class JoinedPayments:
         )
 
 
-def _cumulative_by_window(joined: DataFrame) -> DataFrame:
-    """Running share of each invoice paid, payment by payment.
-
-    ``amount_pmt_pct_cum`` is the running sum rounded half to even at 4
-    places, so payments within 0.005% of the amount count as collecting it;
-    an unpaid invoice's single row has 0.
-    """
-    pct = F.col("amount_pmt") / F.col("amount_inv")
-    running = F.sum(pct).over(ledger_order().rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return joined.select(
-        "*",
-        pct.alias("amount_pmt_pct"),
-        F.coalesce(round_even(running, 4), F.lit(0.0)).alias("amount_pmt_pct_cum"),
-    )
-
-
-def _dedupe_by_window(cum: DataFrame) -> DataFrame:
-    """Drop overpayments, then keep each date's last row, then each share's first row."""
-    w = ledger_order()
-    under = cum.filter(F.col("amount_pmt_pct_cum") <= 1)
-    last_of_day = F.coalesce(F.lead("transaction_date").over(w) != F.col("transaction_date"), F.lit(True))
-    day_rows = under.select("*", last_of_day.alias("_keep")).filter("_keep").drop("_keep")
-    first_of_level = F.coalesce(F.lag("amount_pmt_pct_cum").over(w) != F.col("amount_pmt_pct_cum"), F.lit(True))
-    return day_rows.select("*", first_of_level.alias("_keep")).filter("_keep").drop("_keep")
-
-
-def _cumulative_by_day(joined: DataFrame) -> DataFrame:
-    """Running share of each invoice paid, payment by payment.
-
-    ``amount_pmt_pct_cum`` is the running sum rounded half to even at 4
-    places, so payments within 0.005% of the amount count as collecting it;
-    an unpaid invoice's single row has 0.
-
-    The running sum is taken in two levels so that no invoice is ever a
-    single window partition: the share paid on earlier days is a running
-    sum over one row per invoice and day (a table bounded by the calendar),
-    and the share paid earlier the same day is a running sum within the
-    invoice and day. The two are joined on invoice and day.
-    """
-    rows = joined.withColumn("amount_pmt_pct", F.col("amount_pmt") / F.col("amount_inv"))
-    days = rows.groupBy("invoice_id", "transaction_date").agg(F.sum("amount_pmt_pct").alias("_day_share"))
-    earlier_days = Window.partitionBy("invoice_id").orderBy("transaction_date").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(
-        F.col("invoice_id").alias("_d_invoice"),
-        F.col("transaction_date").alias("_d_date"),
-        F.sum("_day_share").over(earlier_days).alias("_before"),
-    )
-    framed = rows.join(
-        days,
-        (F.col("invoice_id") == F.col("_d_invoice")) & F.col("transaction_date").eqNullSafe(F.col("_d_date")),
-        "inner",
-    )
-    same_day = (
-        Window.partitionBy("invoice_id", "transaction_date")
-        .orderBy("payment_seq", "payment_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = F.coalesce(F.col("_before"), F.lit(0.0)) + F.coalesce(F.sum("amount_pmt_pct").over(same_day), F.lit(0.0))
-    return framed.select(*rows.columns, round_even(running, 4).alias("amount_pmt_pct_cum"))
-
-
-def _dedupe_by_aggregate(cum: DataFrame) -> DataFrame:
-    """Drop overpayments, then keep each date's last row, then each share's first row.
-
-    Both deduplications are aggregates (``max_by`` / ``min_by`` over the
-    ledger order), keyed by invoice and date and by invoice and share.
-    Shares only grow within an invoice (amounts are positive), so rows with
-    equal shares are consecutive and the first of each share is its first in
-    ledger order.
-    """
-    under = cum.filter(F.col("amount_pmt_pct_cum") <= 1)
-    record = F.struct(*[F.col(c) for c in under.columns])
-    day_rows = (
-        under.groupBy("invoice_id", "transaction_date")
-        .agg(F.max_by(record, F.struct("payment_seq", "payment_id")).alias("_r"))
-        .select("_r.*")
-    )
-    return (
-        day_rows.groupBy("invoice_id", "amount_pmt_pct_cum")
-        .agg(F.min_by(record, F.struct("transaction_date", "payment_seq", "payment_id")).alias("_r"))
-        .select("_r.*")
-    )
-
-
-def hot_invoices(payments: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
-    """Ids of invoices with more than ``s.hot_invoice_payments`` payment rows.
-
-    Repeats of a payment count here, so the raw table serves as it is. A
-    partial aggregate; the result has at most ``rows / s.hot_invoice_payments`` ids.
-    """
-    counts = payments.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("_n"))
-    return counts.filter(F.col("_n") > s.hot_invoice_payments).select("invoice_id")
-
-
-def _split(df: DataFrame, hot: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
-    if hot is None:
-        return df, None
-    return join_small(df, hot, "invoice_id", "left_anti"), join_small(df, hot, "invoice_id", "left_semi")
-
-
-def cumulative_paid(joined: DataFrame, hot: DataFrame | None = None) -> DataFrame:
-    """Running share of each invoice paid, payment by payment.
-
-    ``amount_pmt_pct_cum`` is the running sum rounded half to even at 4
-    places, so payments within 0.005% of the amount count as collecting it;
-    an unpaid invoice's single row has 0. Invoices in ``hot`` (very many
-    payments) are summed in two levels so none is a single window
-    partition; the others use one window per invoice.
-    """
-    cold, heavy = _split(joined, hot)
-    out = _cumulative_by_window(cold)
-    return out if heavy is None else out.unionByName(_cumulative_by_day(heavy))
-
-
-def ledger_from_cumulative(cum: DataFrame, hot: DataFrame | None = None) -> DataFrame:
-    """Drop overpayments, then keep each date's last row, then each share's first row."""
-    cold, heavy = _split(cum, hot)
-    out = _dedupe_by_window(cold)
-    return out if heavy is None else out.unionByName(_dedupe_by_aggregate(heavy))
-
-
 class Ledger:
     """The ledger and every intermediate table of its build, each planned on first use."""
 
@@ -515,19 +463,14 @@ class Ledger:
         self.inputs = inputs
         self.s = s
 
-    @cached_property
-    def hot(self) -> DataFrame | None:
-        """Invoices with so many payments that they take the aggregate path, or None if there are none."""
-        ids = cut_lineage(hot_invoices(self.inputs.payments_raw, self.s), "hot-invoices")
-        return None if ids.isEmpty() else ids
-
     @cached_property
     def joined(self) -> JoinedPayments:
-        return join_payments(self.inputs.kept_invoices, self.inputs.kept_payments, self.hot)
+        return JoinedPayments(self.inputs.kept_invoices, self.inputs.joinable_payments, self.s)
 
     @cached_property
     def cumulative(self) -> DataFrame:
-        return cumulative_paid(self.joined.rows, self.hot)
+        """Running share of each invoice paid, payment by payment, overpayments and same-day rows included."""
+        return self.joined.rows.drop("_in_ledger")
 
     @cached_property
     def base_rows(self) -> DataFrame:
@@ -537,18 +480,16 @@ class Ledger:
         final open date, so :func:`with_horizon` on these rows gives
         :attr:`rows`; a ledger kept in pieces can therefore be finished on read.
         """
-        kept = self.joined._kept
-        return ledger_from_cumulative(cumulative_paid(kept, self.hot), self.hot)
+        return self.joined.kept.filter("_in_ledger").drop("_in_ledger")
 
     @cached_property
     def rows(self) -> DataFrame:
         """The ledger: LEDGER_COLUMNS plus payment_seq, which orders same-day rows."""
-        return ledger_from_cumulative(self.cumulative, self.hot).select(*LEDGER_COLUMNS, "payment_seq")
+        return with_horizon(self.base_rows, self.joined.horizon).select(*LEDGER_COLUMNS, "payment_seq")
 
     def rows_where(self, condition: Column) -> DataFrame:
-        """The ledger of the invoices that meet a condition on invoice columns, applied before the running sums."""
-        chosen = cumulative_paid(self.joined.rows.filter(condition), self.hot)
-        return ledger_from_cumulative(chosen, self.hot).select(*LEDGER_COLUMNS, "payment_seq")
+        """The ledger of the invoices that meet a condition on invoice columns."""
+        return self.rows.filter(condition)
 
     def report(self) -> DataFrame:
         """The ledger filter report: payment rules, then invoice rules."""

@@ -82,7 +82,7 @@ def rebuild_buckets(spark: SparkSession, data_dir: str, table: LedgerTable, buck
     if buckets is not None:
         invoices = invoices.filter(table.bucket("id").isin(buckets))
     ledger = lg.build_ledger(invoices, payments, s)
-    kept = ledger.joined._kept
+    kept = ledger.joined.kept
     parts = {
         "base": ledger.base_rows.select(*[c for c in lg.LEDGER_COLUMNS if c != "final_date_open"]),
         "latest_date": kept.groupBy(table.bucket("invoice_id").alias("bucket")).agg(

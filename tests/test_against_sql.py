@@ -9,6 +9,9 @@ import os
 
 import pytest
 
+from cashcast.config import Settings
+from cashcast.operators import ledger as lg
+from cashcast.sources.tables import read_invoices, read_payments
 from cashcast.plans import changes, changes_sql, evaluation, evaluation_sql, ledger, ledger_sql, reports, reports_sql, training, training_sql
 from tests.oracle import compare, duck
 
@@ -96,21 +99,11 @@ def test_mid_scale(spark, mid_dir, name, job, sql):
     compare(job(spark, mid_dir), duck(mid_dir), sql)
 
 
-@pytest.mark.parametrize(
-    "name,sql",
-    [("build_ledger", ledger_sql.LEDGER_SQL), ("cumulative_paid", ledger_sql.CUMULATIVE_PAID_SQL)],
-)
-def test_every_invoice_on_the_hot_path(spark, odd_dir, name, sql):
-    """With the hot-invoice threshold at 0, every invoice is built with aggregates; results are unchanged."""
-    from cashcast.config import Settings
-    from cashcast.operators import ledger as lg
-    from cashcast.sources.tables import read_invoices, read_payments
-
-    led = lg.build_ledger(read_invoices(spark, odd_dir), read_payments(spark, odd_dir), Settings(hot_invoice_payments=0))
-    if name == "build_ledger":
-        df = led.rows.select(*lg.LEDGER_COLUMNS)
-    else:
-        df = led.cumulative.select(
-            "invoice_id", "payment_id", "transaction_date", "payment_seq", "amount_pmt_pct", "amount_pmt_pct_cum"
-        )
-    compare(df, duck(odd_dir), sql)
+@pytest.mark.parametrize("payments_per_range", [1, 3])
+def test_invoices_cut_into_ranges(spark, odd_dir, payments_per_range):
+    """Cut after every few payments, every invoice's rows are unchanged."""
+    built = lg.build_ledger(read_invoices(spark, odd_dir), read_payments(spark, odd_dir), Settings(payments_per_range=payments_per_range))
+    assert lg.range_starts(read_payments(spark, odd_dir), built.s).count() > 50
+    compare(built.rows.select(*lg.LEDGER_COLUMNS), duck(odd_dir), ledger_sql.LEDGER_SQL)
+    columns = ["invoice_id", "payment_id", "transaction_date", "payment_seq", "amount_pmt_pct", "amount_pmt_pct_cum"]
+    compare(built.cumulative.select(*columns), duck(odd_dir), ledger_sql.CUMULATIVE_PAID_SQL)

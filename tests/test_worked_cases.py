@@ -9,6 +9,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from cashcast.config import Settings
 from cashcast.functions import draw_month, month_diff
 from cashcast.operators import ledger as lg
 from cashcast.operators import training as tr
@@ -125,6 +126,16 @@ def test_overpayment_on_the_same_day_depends_on_payment_order(spark, shares, las
     assert [r.amount_pmt_pct_cum for r in ledger_of(spark, INVOICES[:1], paid).rows.collect()] == [last]
 
 
+def test_one_busy_day_is_spread_and_unchanged(spark):
+    paid = payments(*[("1", "A", "02-01", 0.03)] * 3000, ("1", "A", "02-02", 9.99995), ("2", "A", "02-01", 30.0), ("1", "A", "02-03", 0.1))
+    tables = spark.createDataFrame(INVOICES, INVOICE_SCHEMA), spark.createDataFrame(paid, PAYMENT_SCHEMA)
+    whole, cut = (lg.build_ledger(*tables, Settings(payments_per_range=n)) for n in (1_000_000, 200))
+    assert cut.joined._shares.filter("invoice_id = '1'").select("range").distinct().count() > 10
+    assert sorted(map(str, cut.cumulative.collect())) == sorted(map(str, whole.cumulative.collect()))
+    rows = sorted(map(tuple, cut.rows.filter("invoice_id in ('1', '2')").select("invoice_id", "transaction_date", "payment_id", "amount_pmt_pct_cum").collect()))
+    assert rows == [("1", day("02-01"), 3000, 0.9), ("1", day("02-02"), 3001, 1.0), ("2", day("02-01"), 3002, 0.15)]
+
+
 def test_rules_and_their_report(spark):
     numbers = spark.range(1, 11).select(F.col("id").alias("x"))
     rules = [("up to 2", F.col("x") <= 2), ("up to 5", F.col("x") <= 5)]
