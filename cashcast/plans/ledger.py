@@ -16,7 +16,7 @@ from cashcast.operators.features import date_features, remaining_share
 from cashcast.operators.training import outcome_candidates
 from cashcast.operators.features import payment_state_as_of as state_as_of
 from cashcast.operators.joins import with_scalars
-from cashcast.storage import cut_lineage, write_tables
+from cashcast.storage import cut_lineage, intermediate_tables, store_tables
 from cashcast.sources.tables import (
     distinct_invoices,
     distinct_payments,
@@ -29,17 +29,16 @@ def _ledger(spark: SparkSession, data_dir: str, s: Settings = DEFAULTS) -> lg.Le
     return lg.build_ledger(read_invoices(spark, data_dir), read_payments(spark, data_dir), s)
 
 
-def store_ledger_tables(spark: SparkSession, built: lg.Ledger, out_dir: str | None = None) -> str:
-    """Write the ledger, its filter report and its quarantines; returns their folder."""
+def ledger_tables(built: lg.Ledger) -> dict[str, DataFrame]:
+    """The ledger, its filter report and its quarantines, ready to be written."""
     built.inputs.store_checked()
-    tables = {
+    return {
         "ledger": built.rows.select(*lg.LEDGER_COLUMNS),
         "filter_report": built.report(),
         "invoice_quarantine": built.inputs.invoice_quarantine,
         "payment_quarantine": built.inputs.payment_quarantine,
         "join_quarantine": built.joined.quarantine,
     }
-    return write_tables(spark, "ledger", tables, out_dir)
 
 
 def build_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,10 +46,12 @@ def build_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Writes ``ledger`` (one row per invoice and kept payment date),
     ``filter_report``, and the rows failing a check with its name as
-    ``invoice_quarantine``, ``payment_quarantine`` and ``join_quarantine``
+    ``invoice_quarantine``, ``payment_quarantine`` and ``join_quarantine``, as the next version
     under ``out_dir``, by default a fresh folder. Returns the stored ledger.
     """
-    return spark.read.parquet(store_ledger_tables(spark, _ledger(spark, data_dir), out_dir) + "/ledger")
+    with intermediate_tables(spark):
+        version = store_tables(spark, "ledger", ledger_tables(_ledger(spark, data_dir)), out_dir)
+    return spark.read.parquet(f"{version}/ledger")
 
 
 def ledger_filter_report(spark: SparkSession, data_dir: str) -> DataFrame:

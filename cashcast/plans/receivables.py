@@ -9,10 +9,10 @@ from cashcast.operators import ledger as lg
 from cashcast.operators.checks import failed_checks, invoice_checks, payment_checks
 from cashcast.operators.joins import with_scalars
 from cashcast.plans.changes import merged_invoices
-from cashcast.plans.ledger import latest_payment_date, open_invoice_positions, open_positions, store_ledger_tables
+from cashcast.plans.ledger import latest_payment_date, ledger_tables, open_invoice_positions, open_positions
 from cashcast.plans.training import training_build
 from cashcast.sources.tables import read_invoices, read_payments, read_table
-from cashcast.storage import cut_lineage
+from cashcast.storage import cut_lineage, intermediate_tables, store_tables
 
 
 def aging(positions: DataFrame) -> DataFrame:
@@ -139,7 +139,9 @@ def cash_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def position_changes(invoices: DataFrame, payments: DataFrame, changes: DataFrame) -> DataFrame:
     """Open invoices that the change feed opened, cleared, deleted, excluded or amended, with unpaid USD on both sides."""
     merged = cut_lineage(merged_invoices(invoices, changes), "merged-invoices")
-    latest = with_scalars(latest_payment_date(payments), changes.agg(F.to_date(F.max("changed_at")).alias("changed")))
+    # The UTC date, whatever the session's time zone.
+    changed = F.date_from_unix_date(F.floor(F.unix_seconds(F.max("changed_at")) / 86400).cast("int"))
+    latest = with_scalars(latest_payment_date(payments), changes.agg(changed.alias("changed")))
     as_of = latest.select(F.greatest("as_of", "changed").alias("as_of"))
     terms = ["company_id", "due_date", "amount_inv", "root_exchange_rate_value_inv"]
 
@@ -270,8 +272,10 @@ def left_out(built: lg.Ledger) -> DataFrame:
 def store_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the ledger, its filter report and quarantines; return every record left out with its reasons.
 
-    The tables go to ``out_dir``, by default a fresh folder, so no earlier run's tables are touched.
+    The tables, with ``left_out``, are written as the next version under ``out_dir``, by default a fresh folder.
     """
-    built = lg.build_ledger(read_invoices(spark, data_dir), read_payments(spark, data_dir))
-    store_ledger_tables(spark, built, out_dir)
-    return left_out(built)
+    with intermediate_tables(spark):
+        built = lg.build_ledger(read_invoices(spark, data_dir), read_payments(spark, data_dir))
+        tables = ledger_tables(built)
+        version = store_tables(spark, "ledger", tables | {"left_out": left_out(built)}, out_dir)
+    return spark.read.parquet(f"{version}/left_out")

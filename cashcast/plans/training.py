@@ -15,7 +15,7 @@ from cashcast.operators import training as tr
 from cashcast.operators.rules import stack_reports
 from cashcast.sources.tables import read_invoices, read_payments
 from cashcast.operators.profiling import profile
-from cashcast.storage import cut_lineage, new_output_dir, write_tables
+from cashcast.storage import cut_lineage, intermediate_tables, new_output_dir, new_version, store_tables, write_tables
 from cashcast.operators.joins import with_scalars
 
 
@@ -84,12 +84,14 @@ def build_training_set(spark: SparkSession, data_dir: str, out_dir: str | None =
     """The model training table, checked and stored: one row per invoice with predictors, labels, weights and split.
 
     Writes ``table`` partitioned by split, ``checks`` and ``filter_report``
-    under ``out_dir``, by default a fresh folder. With ``strict`` a check with violations fails the job.
+    as the next version under ``out_dir``, by default a fresh folder. With ``strict`` a check with violations fails the
+    job, and the version before stays the current one.
     """
-    out_dir = store_training_set(training_build(spark, data_dir), out_dir or new_output_dir(spark, "training-set"))
-    if strict:
-        ck.raise_on_violations(spark.read.parquet(f"{out_dir}/checks"), "training set")
-    return read_training_table(spark, out_dir)
+    with intermediate_tables(spark), new_version(spark, out_dir or new_output_dir(spark, "training-set")) as version:
+        store_training_set(training_build(spark, data_dir), version)
+        if strict:
+            ck.raise_on_violations(spark.read.parquet(f"{version}/checks"), "training set")
+    return read_training_table(spark, version)
 
 
 def drop_incomplete_month(
@@ -97,7 +99,7 @@ def drop_incomplete_month(
 ) -> DataFrame:
     """Distinct payments dated before ``cutoff`` or undated; the rule's report row is written as ``filter_report``."""
     kept, report = tr.drop_incomplete_month(read_payments(spark, data_dir), replace(DEFAULTS, training_cutoff=cutoff))
-    write_tables(spark, "incomplete-month", {"filter_report": report}, out_dir)
+    store_tables(spark, "incomplete-month", {"filter_report": report}, out_dir)
     return kept.select(
         "payment_id",
         "amount",
@@ -114,7 +116,7 @@ def drop_incomplete_month(
 def invoice_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One outcome row per training invoice after the outcome rules, whose report is written as ``filter_report``."""
     build = training_build(spark, data_dir)
-    write_tables(spark, "invoice-outcomes", {"filter_report": build.outcome_report}, out_dir)
+    store_tables(spark, "invoice-outcomes", {"filter_report": build.outcome_report}, out_dir)
     return build.outcomes.select(*tr.OUTCOME_COLUMNS)
 
 
@@ -234,7 +236,7 @@ def read_training_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/table").withColumn("split", F.col("split").cast("string")).select(*tr.TRAINING_COLUMNS)
 
 
-def store_training_set(build: TrainingBuild, out_dir: str) -> str:
+def store_training_set(build: TrainingBuild, out_dir: str) -> None:
     """Write the training table, its checks and the filter report of its build.
 
     Layout under ``out_dir``: ``table/split=<name>/`` (rows without a split
@@ -245,20 +247,19 @@ def store_training_set(build: TrainingBuild, out_dir: str) -> str:
     build.table.write.partitionBy("split").parquet(f"{out_dir}/table")
     stored = read_training_table(spark, out_dir)
     checks = feature_checks(build.outcomes, stored).unionByName(training_set_checks(stored))
-    write_tables(spark, "training-set", {"checks": checks, "filter_report": build.filter_report()}, out_dir)
-    return out_dir
+    write_tables({"checks": checks, "filter_report": build.filter_report()}, out_dir)
 
 
-def store_training_splits(build: TrainingBuild, out_dir: str) -> str:
+def store_training_splits(build: TrainingBuild, out_dir: str) -> None:
     """:func:`store_training_set` and each split's column profile, as ``profile/split=<name>/``."""
     spark = build.table.sparkSession
-    stored = read_training_table(spark, store_training_set(build, out_dir))
+    store_training_set(build, out_dir)
+    stored = read_training_table(spark, out_dir)
     splits = [r["split"] for r in stored.select("split").distinct().collect()]
     for name in splits:
         part = stored.filter(F.col("split").isNull() if name is None else F.col("split") == name)
         label = "none" if name is None else name
         profile(part.drop("split")).write.parquet(f"{out_dir}/profile/split={label}")
-    return out_dir
 
 
 def read_training_splits(spark: SparkSession, out_dir: str, splits: list[str]) -> DataFrame:
@@ -266,10 +267,14 @@ def read_training_splits(spark: SparkSession, out_dir: str, splits: list[str]) -
     return spark.read.parquet(f"{out_dir}/table").filter(F.col("split").isin(list(splits)))
 
 
-def write_training_splits(spark: SparkSession, data_dir: str, splits: list[str] | None = None) -> DataFrame:
-    """Store the training table by split with its profiles and filter report; read back the named splits."""
-    out_dir = store_training_splits(training_build(spark, data_dir), new_output_dir(spark, "training-splits"))
-    return read_training_splits(spark, out_dir, ["train", "test"] if splits is None else splits).select(*SPLIT_COLUMNS)
+def write_training_splits(spark: SparkSession, data_dir: str, splits: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
+    """Store the training table by split with its profiles and filter report; read back the named splits.
+
+    The tables are the next version under ``out_dir``, by default a fresh folder.
+    """
+    with intermediate_tables(spark), new_version(spark, out_dir or new_output_dir(spark, "training-splits")) as version:
+        store_training_splits(training_build(spark, data_dir), version)
+    return read_training_splits(spark, version, ["train", "test"] if splits is None else splits).select(*SPLIT_COLUMNS)
 
 
 def invoices_by_forecast_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,9 @@ from cashcast.operators.checks import failed_check
 from cashcast.operators.joins import join_small
 
 BOM = "\ufeff"
-# A field starts at the line's start or a comma and runs to the next comma outside double quotes;
+# A field follows a comma, one being put before the line, and runs to the next comma outside double quotes;
 # a quote that is never closed holds the rest of the line.
-FIELD = '(?:^|,)((?:[^,"]|"[^"]*+(?:"|$))*+)'
+FIELD = ',((?:[^,"]|"[^"]*+(?:"|$))*+)'
 DATE_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
 PLAIN_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
@@ -110,30 +110,30 @@ class Parsed:
     quarantine: DataFrame  # file_name, line_no, line, reason
 
 
-def parse_files(landing: DataFrame, kind: str, fields: list[tuple[str, str]], checks) -> Parsed:
-    """Parse the data lines of one kind of file into typed rows, quarantining the rest."""
+def tagged_lines(landing: DataFrame, kind: str, fields: list[tuple[str, str]], checks) -> DataFrame:
+    """All lines of one kind of file with typed columns; ``is_data`` marks data lines, ``reason`` why one can't be used."""
     lines = with_headers(clean_lines(landing).filter(F.col("kind") == F.lit(kind)))
-    data = lines.filter(~F.col("_is_first") & ~F.col("_blank") & ~F.col("_is_header"))
-    header_fields = F.split(F.col("header"), ",", -1)
-    values = F.transform(F.regexp_extract_all("text", F.lit(FIELD), F.lit(1)), lambda f: F.regexp_replace(f, '"', ""))
-    data = data.select("file_name", "line_no", "line", header_fields.alias("_names"), values.alias("_values"))
+    is_data = ~F.col("_is_first") & ~F.col("_blank") & ~F.coalesce(F.col("_is_header"), F.lit(False))
+    values = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(FIELD), F.lit(1))
+    values = F.transform(values, lambda f: F.regexp_replace(f, '"', ""))
+    lines = lines.select(
+        "file_name", "line_no", "line", "kind", "has_bom", is_data.alias("is_data"), F.split("header", ",", -1).alias("_names"), values.alias("_values")
+    )
     typed = []
     for name, typ in fields:
         pos = F.array_position(F.col("_names"), F.lit(name))
-        raw = F.when(pos > 0, F.element_at(F.col("_values"), pos.cast("int")))
+        raw = F.when(pos > 0, F.get(F.col("_values"), pos.cast("int") - 1))
         typed.append(_typed(raw, typ).alias(name))
-    parsed = data.select(
-        "file_name",
-        "line_no",
-        "line",
-        (F.size("_values") != F.size("_names")).alias("_bad_count"),
-        *typed,
-    )
-    reason = F.when(F.col("_bad_count"), F.lit("field_count")).otherwise(failed_check(checks))
-    tagged = parsed.withColumn("reason", reason)
-    rows = tagged.filter(F.col("reason").isNull()).select("file_name", "line_no", *[n for n, _ in fields])
-    quarantine = tagged.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    return Parsed(rows=rows, quarantine=quarantine)
+    bad_count = F.coalesce(F.size("_values") != F.size("_names"), F.lit(True))
+    lines = lines.select("*", *typed)
+    return lines.withColumn("reason", F.when(bad_count, F.lit("field_count")).otherwise(failed_check(checks))).drop("_names", "_values")
+
+
+def parse_files(landing: DataFrame, kind: str, fields: list[tuple[str, str]], checks) -> Parsed:
+    """Parse the data lines of one kind of file into typed rows, quarantining the rest."""
+    data = tagged_lines(landing, kind, fields, checks).filter("is_data")
+    rows = data.filter(F.col("reason").isNull()).select("file_name", "line_no", *[n for n, _ in fields])
+    return Parsed(rows=rows, quarantine=data.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"))
 
 
 def invoice_line_checks():
@@ -169,33 +169,18 @@ def parse_payment_files(landing: DataFrame) -> Parsed:
 
 def file_audit(landing: DataFrame) -> DataFrame:
     """Per file: lines, data lines, parsed rows, quarantined lines and whether it has a byte-order mark."""
-    lines = with_headers(clean_lines(landing))
-    data_line = ~F.col("_is_first") & ~F.col("_blank") & ~F.coalesce(F.col("_is_header"), F.lit(False))
-    per_file = lines.groupBy("file_name").agg(
-        F.first("kind").alias("kind"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(data_line).alias("data_lines"),
-        F.max(F.col("has_bom")).alias("has_bom"),
+    columns = ["file_name", "kind", "is_data", "reason", "has_bom"]
+    lines = with_headers(clean_lines(landing).filter("kind = 'unknown'")).select(
+        "file_name", "kind", (~F.col("_is_first") & ~F.col("_blank") & ~F.coalesce("_is_header", F.lit(False))).alias("is_data"),
+        F.lit(None).cast("string").alias("reason"), "has_bom",
     )
-    inv = parse_invoice_files(landing)
-    pay = parse_payment_files(landing)
-    parsed = inv.rows.select("file_name").unionByName(pay.rows.select("file_name")).groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("parsed")
-    )
-    quarantined = (
-        inv.quarantine.select("file_name")
-        .unionByName(pay.quarantine.select("file_name"))
-        .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("quarantined"))
-    )
-    out = per_file.join(parsed, "file_name", "left").join(quarantined, "file_name", "left")
-    zero = F.lit(0).cast("long")
-    return out.select(
-        "file_name",
-        "kind",
-        "lines",
-        "data_lines",
-        F.coalesce("parsed", zero).alias("parsed"),
-        F.coalesce("quarantined", zero).alias("quarantined"),
-        F.coalesce("has_bom", F.lit(False)).alias("has_bom"),
+    lines = lines.union(tagged_lines(landing, "invoice", INVOICE_FIELDS, invoice_line_checks()).select(*columns))
+    lines = lines.union(tagged_lines(landing, "invoice_payments", PAYMENT_FIELDS, payment_line_checks()).select(*columns))
+    known = F.col("is_data") & (F.col("kind") != "unknown")
+    return lines.groupBy("file_name", "kind").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if("is_data").alias("data_lines"),
+        F.count_if(known & F.col("reason").isNull()).alias("parsed"),
+        F.count_if(known & F.col("reason").isNotNull()).alias("quarantined"),
+        F.max("has_bom").alias("has_bom"),
     )

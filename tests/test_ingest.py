@@ -8,7 +8,9 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from cashcast.plans import ingest
 from cashcast.sources import landing as ld
+from cashcast.storage import read_stored
 
 DATE_TEXT = re.compile(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$")
 PLAIN_NUMBER = re.compile(r"^[+-]?(\d+(\.\d*)?|\.\d+)$")
@@ -134,3 +136,29 @@ def test_audit_adds_up(landing):
         else:
             assert r["data_lines"] == r["parsed"] + r["quarantined"], r
         assert r["lines"] >= r["data_lines"]
+
+
+def test_empty_fields_anywhere(spark):
+    names = ["amount", "root_exchange_rate_value", "transaction_date", "invoice_id", "company_id", "converted_amount"]
+    value = {"amount": "5.0", "root_exchange_rate_value": "1.5", "transaction_date": "2020-01-01", "invoice_id": "7", "company_id": '"c,d"', "converted_amount": "7.5"}
+    lines = []
+    for shift in range(6):
+        order, file = names[shift:] + names[:shift], f"landing/2020-01-02/invoice_payments_{shift}.csv"
+        gaps = [(), ("amount", "converted_amount"), ("company_id",), ("amount", "converted_amount", "company_id"), ("invoice_id",), tuple(names)]
+        lines += [(file, 1, ",".join(order))]
+        lines += [(file, n, ",".join("" if name in gap else value[name] for name in order)) for n, gap in enumerate(gaps, 2)]
+    raw = [dict(zip(("file_name", "line_no", "line"), line)) for line in lines]
+    want, want_q = brute_parse(raw, "invoice_payments", ld.PAYMENT_FIELDS, payment_fails)
+    landing = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    parsed = ld.parse_payment_files(landing)
+    same_rows([tuple(r) for r in parsed.rows.collect()], want)
+    assert len(want) == 24 and sum(want_q.values()) == parsed.quarantine.count() == 12
+    assert {r.reason for r in parsed.quarantine.collect()} == {"missing_invoice_id"}
+    assert all(r.data_lines == 6 and r.parsed == 4 and r.quarantined == 2 for r in ld.file_audit(landing).collect())
+
+
+def test_parsed_files_are_stored_with_their_quarantine(spark, small_dir, tmp_path):
+    for _ in range(2):
+        rows = ingest.ingest_payment_files(spark, small_dir, str(tmp_path))
+    assert rows.count() == read_stored(spark, str(tmp_path), "payments").count() > 0
+    assert read_stored(spark, str(tmp_path), "quarantine").columns == ["file_name", "line_no", "line", "reason"]

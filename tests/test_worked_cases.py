@@ -5,10 +5,12 @@ The invoices are made up for these tests.
 """
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from cashcast import storage
 from cashcast.config import Settings
 from cashcast.functions import draw_month, month_diff
 from cashcast.operators import ledger as lg
@@ -160,23 +162,50 @@ def test_best_run(spark):
     assert best_run(spark.createDataFrame(runs, "run_id long, monthly_mape_test double, test_r2 double")).first().run_id == 2
 
 
-def test_jobs_store_what_they_set_aside(spark, small_dir, tmp_path):
-    ledger = ledger_plans.build_ledger(spark, small_dir, str(tmp_path / "ledger"))
-    parts = {p.name for p in (tmp_path / "ledger").iterdir()}
+def test_jobs_store_what_they_set_aside_every_time(spark, small_dir, tmp_path):
+    folder = {name: str(tmp_path / name) for name in ("ledger", "month", "training")}
+    for _ in range(2):
+        ledger = ledger_plans.build_ledger(spark, small_dir, folder["ledger"])
+        table = training_plans.build_training_set(spark, small_dir, folder["training"])
+    version = Path(storage.current_version(spark, folder["ledger"]))
+    parts = {p.name for p in version.iterdir()}
     assert parts == {"ledger", "filter_report", "invoice_quarantine", "payment_quarantine", "join_quarantine"}
-    assert ledger.count() > 0
-    report = spark.read.parquet(str(tmp_path / "ledger/filter_report"))
+    assert ledger.count() == storage.read_stored(spark, folder["ledger"], "ledger").count() > 0
+    report = storage.read_stored(spark, folder["ledger"], "filter_report")
     assert report.count() == len(lg.payment_rules()) + len(lg.invoice_rules())
+    (old,) = storage.old_versions(spark, folder["ledger"])
+    assert old != str(version) and spark.read.parquet(f"{old}/ledger").count() == ledger.count()
     cut = dt.date(2020, 1, 1)
-    kept = training_plans.drop_incomplete_month(spark, small_dir, cut, str(tmp_path / "month"))
+    kept = training_plans.drop_incomplete_month(spark, small_dir, cut, folder["month"])
     assert kept.filter(F.col("transaction_date") >= F.lit(cut)).count() == 0
-    assert spark.read.parquet(str(tmp_path / "month/filter_report")).first().rule == "Incomplete month (2020-01)"
-    table = training_plans.build_training_set(spark, small_dir, str(tmp_path / "training"))
+    assert storage.read_stored(spark, folder["month"], "filter_report").first().rule == "Incomplete month (2020-01)"
     assert table.count() > 0
-    checks = spark.read.parquet(str(tmp_path / "training/checks"))
+    checks = storage.read_stored(spark, folder["training"], "checks")
     assert checks.count() == 8 and checks.agg(F.sum("violations")).first()[0] == 0
 
 
+def test_a_broken_off_run_changes_nothing_for_readers(spark, tmp_path):
+    folder, numbers = str(tmp_path), spark.range(3)
+    with pytest.raises(FileNotFoundError):
+        storage.read_stored(spark, folder, "n")
+    storage.store_tables(spark, "n", {"n": numbers}, folder)
+    with pytest.raises(ZeroDivisionError), storage.new_version(spark, folder) as version:
+        storage.write_tables({"n": spark.range(9)}, version)
+        1 / 0
+    assert storage.read_stored(spark, folder, "n").count() == 3 and storage.old_versions(spark, folder) == []
+    storage.store_tables(spark, "n", {"n": spark.range(5)}, folder)
+    assert storage.read_stored(spark, folder, "n").count() == 5 and len(storage.old_versions(spark, folder)) == 2
+
+
+def test_intermediate_tables_go_when_their_job_ends(spark):
+    with storage.intermediate_tables(spark):
+        (file,) = storage.cut_lineage(spark.range(3).coalesce(1)).inputFiles()
+        path = Path(file.removeprefix("file://"))
+        assert path.exists()
+    assert not path.parent.exists()
+    assert storage.cut_lineage(spark.range(3)).count() == 3
+
+
 def test_features_as_of_given_dates(spark, small_dir):
     dates = ledger_plans.build_ledger(spark, small_dir).select("invoice_id", F.col("due_date").alias("forecast_date")).distinct()
     got = ledger_plans.point_in_time_features(spark, small_dir, dates)
