@@ -273,11 +273,10 @@ def range_starts(payments: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
 def _joined_rows(kept_invoices: DataFrame, kept_payments: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     """Left join with ``_inv`` / ``_pmt`` suffixes and the joined-payment checks as flags.
 
-    With ``starts`` the join is by invoice and ``range``, and ``ranges`` tells how many the invoice has.
+    ``range`` numbers the ranges of an invoice and ``ranges`` counts them. Without ``starts`` each invoice has one.
     """
-    keys, i, p = ["invoice_id"], kept_invoices, kept_payments
+    i, p = kept_invoices.withColumns({"range": F.lit(0), "ranges": F.lit(1)}), kept_payments
     if starts is not None:
-        keys = ["invoice_id", "range"]
         others = F.coalesce(F.size("starts"), F.lit(0))
         i = join_small(i, starts, "invoice_id").withColumn("ranges", others + 1).withColumn("range", F.explode(F.sequence(F.lit(0), others))).drop("starts")
         passed = F.size(F.filter("starts", lambda start: start <= F.struct(*PAYMENT_ORDER)))
@@ -291,8 +290,9 @@ def _joined_rows(kept_invoices: DataFrame, kept_payments: DataFrame, starts: Dat
     exceeds = has_payment & F.coalesce(c("p.amount") > c("i.amount"), F.lit(False))
     mismatch = has_payment & F.coalesce(c("p.company_id") != c("i.company_id"), F.lit(False))
     return joined.select(
-        *[c(f"i.{key}").alias(key) for key in keys],
-        *(["ranges"] if starts is not None else []),
+        c("i.invoice_id").alias("invoice_id"),
+        c("i.range").alias("range"),
+        "i.ranges",
         c("i.company_id").alias("company_id"),
         "i.customer_id",
         "i.currency",
@@ -409,9 +409,10 @@ class JoinedPayments:
         each would rerun the scans, the join and the windows.
         """
         starts = cut_lineage(range_starts(self._payments, self._s), "range-starts")
-        rows = _running_shares(_joined_rows(self._invoices, self._payments, starts))
+        one_range_each = starts.isEmpty()
+        rows = _running_shares(_joined_rows(self._invoices, self._payments, None if one_range_each else starts))
         rows = cut_lineage(_with_ledger_flags(rows, "invoice_id", "range"), "running-shares")
-        return rows if starts.isEmpty() else rows.filter("ranges = 1").unionByName(_carried(rows.filter("ranges > 1")))
+        return rows if one_range_each else rows.filter("ranges = 1").unionByName(_carried(rows.filter("ranges > 1")))
 
     @cached_property
     def kept(self) -> DataFrame:
