@@ -12,7 +12,9 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,13 +35,25 @@ CLOSES = {
 }
 #: Elements past which an implied or stray end tag does not reach.
 SCOPE = frozenset("article section div main aside nav header footer ul ol dl table body html form blockquote".split())
-#: Words in class, id or role that name a part that is not the article.
-BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|byline|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation"
-    r"|newsletter|notice|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])"
+#: Words that name a part that is not the article, in a class, an id or a role.
+BOILERPLATE = frozenset(
+    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer "
+    "masthead menu modal nav navbar navigation newsletter notice popup promo promotion related replies respond search share sharing sidebar social sponsor "
+    "sponsored subscribe toolbar widget".split()
 )
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: Words that may stand beside them. A name with any other word, such as "no-comments" or "notice-period", names something else.
+BESIDE = frozenset(
+    "area articles bar block bottom box buttons container content form global header icons inner item items left links list main page panel posts primary "
+    "right section secondary site top wrap wrapper".split()
+)
+#: Elements that are never left out for their names, which tell about parts of them.
+NEVER_SKIPPED = frozenset("html body main article".split())
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)|<[!?][^>]*(?:>|\Z)", re.S)
+#: What follows a tag's name, up to its end. Quotes count only where a value starts; a tag that never ends takes the rest of the page.
+ATTRIBUTES = re.compile(r"((?:[^>=]|=\s*(?:\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z)|[^\s>\"'][^\s>]*|))*+)(?:>|\Z)")
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Elements nested deeper become siblings, as in browsers. It bounds the recursion over a page's tree.
+DEEPEST = 200
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)"
 TEMPLATE_ROWS = 20_000
 #: A block is template if at least this share of its host's different articles, and two, stand beside it.
@@ -48,6 +62,16 @@ RECURS = 0.2
 MOST = 0.7
 
 
+@lru_cache(1 << 14)
+def names_boilerplate(names: str) -> bool:
+    """Whether one of the names, parted by spaces, stands for a part that is not the article."""
+    for name in names.split():
+        words = set(re.split("[_-]+", name)) - {""}
+        if words & BOILERPLATE and words <= BOILERPLATE | BESIDE:
+            return True
+    return False
+
+
 class Node:
     """An element or, with tag None, a run of text."""
 
@@ -60,7 +84,7 @@ class Node:
 def parse(page: str) -> Node:
     """The page's tree. Tags left open end with their parent; stray end tags are ignored."""
     root = Node("html")
-    stack = [root]
+    stack, too_deep = [root], Counter()
     at, end = 0, len(page)
     while at < end:
         token = TOKEN.search(page, at)
@@ -70,10 +94,15 @@ def parse(page: str) -> Node:
         if not token:
             break
         at = token.end()
-        closing, tag, attributes = token.group(1), (token.group(2) or "").lower(), token.group(3)
+        closing, tag = token.group(1), (token.group(2) or "").lower()
         if not tag:
             continue
+        ended = ATTRIBUTES.match(page, at)
+        at, attributes = ended.end(), ended.group(1)
         if closing:
+            if too_deep[tag]:
+                too_deep[tag] -= 1
+                continue
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == tag:
                     del stack[depth:]
@@ -89,13 +118,16 @@ def parse(page: str) -> Node:
                 if stack[depth].tag in SCOPE:
                     break
         names = " ".join(filter(None, (x for found in NAMED.findall(attributes) for x in found))) if attributes else ""
-        node = Node(tag, skipped=tag in SKIPPED or bool(names) and bool(BOILERPLATE.search(names.lower())))
+        node = Node(tag, skipped=tag in SKIPPED or tag not in NEVER_SKIPPED and names_boilerplate(names.lower()))
         stack[-1].children.append(node)
         if tag in RAW:
             close = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             at = close.end() if close else end
         elif tag not in VOID and not attributes.endswith("/"):
-            stack.append(node)
+            if len(stack) < DEEPEST:
+                stack.append(node)
+            else:
+                too_deep[tag] += 1
     return root
 
 
@@ -146,6 +178,16 @@ def page_blocks(page: str | None) -> tuple[int, list[int]]:
     return checksum(" ".join(longest.text.split())) if longest else 0, sorted(found)
 
 
+def _outermost(node: Node, tag: str) -> Iterator[Node]:
+    """The elements with a tag under a node that are in no other one with it."""
+    for child in node.children:
+        if not child.skipped:
+            if child.tag == tag:
+                yield child
+            else:
+                yield from _outermost(child, tag)
+
+
 def _blocks(node: Node) -> Iterator[str]:
     """The text under a node, with a space for every edge of a block."""
     if node.tag is None:
@@ -183,6 +225,8 @@ def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     elif content.tag == "main":
         article = max(_under(content, ("article",)), key=lambda n: n.mark, default=content)
         content = article if article.mark >= MOST * content.mark else content
+    else:
+        return " ".join("".join(text for article in _outermost(root, "article") for text in _blocks(article)).split())
     return " ".join("".join(_blocks(content)).split())
 
 
@@ -211,7 +255,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """One row for each row of ``pages`` (page_id, url, html): page_id, url, text, n_chars.
 
     ``text`` is one line and empty if the page is null, empty or all template.
-    Pages without a host, or on a host with a single article, are judged without a template.
+    Pages without a host, or on a host with a single article, are judged without a template. A page may be of any
+    length, repeated rows each get their text, other columns are ignored, and an empty table gives an empty result.
     """
     hosted = pages.select("page_id", "url", "html", F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit("")).alias("host"))
     templates = cut_lineage(host_templates(hosted), "page-templates")
