@@ -20,6 +20,8 @@ from cashcast.operators.joins import join_small
 from cashcast.storage import cut_lineage, new_output_dir
 
 END = "\r\n\r\n"
+#: Page ids stand for the second of capture. They start over at the year 2100, so that any id has a date.
+LAST_SECOND = 4_102_444_800
 REVISIT_BYTES = 1000
 RECORDS_PER_FILE = 1000
 PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
@@ -48,7 +50,7 @@ def write_archives(pages: DataFrame, folder: str, records_per_file: int = RECORD
     )
     joined = join_small(digested, cut_lineage(shared, "shared-payloads"), "digest")
     revisit = F.coalesce(F.col("page_id") != F.col("response_id"), F.lit(False))
-    date = F.date_format(F.timestamp_seconds(F.coalesce(F.col("page_id"), F.lit(0)).cast("long")), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    date = F.date_format(F.timestamp_seconds(F.pmod(F.coalesce(F.col("page_id"), F.lit(0)).cast("long"), F.lit(LAST_SECOND))), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     target = F.regexp_replace(F.col("url"), r"[\x00-\x20\x7F]", "%20")
     record = F.concat(
         F.lit("WARC/1.0"),
