@@ -9,10 +9,11 @@ into a predictor.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashcast.functions import clip, month_diff, reciprocal
+from cashcast.operators.joins import with_scalars
 from cashcast.operators.ledger import INVOICE_HEADER, PAYMENT_STATE
 
 
@@ -35,6 +36,29 @@ def payment_state_as_of(ledger: DataFrame, as_of: Column, header: list[str] | No
     return out.select(*header, "as_of", *[F.col(f"_state.{c}").alias(c) for c in PAYMENT_STATE])
 
 
+def payment_states_as_of(ledger: DataFrame, dates: DataFrame) -> DataFrame:
+    """What :func:`payment_state_as_of` gives for each date in the column ``as_of`` of ``dates``, in one pass over the ledger.
+
+    A ledger row holds from the day after its date until the next row's date, and one with share 0 from the
+    beginning; before its first row an invoice has null payment columns. The distinct dates, which the calendar bounds, travel
+    as one array, and each row picks those that it holds for.
+    """
+    order = Window.partitionBy("invoice_id").orderBy("transaction_date")
+    rows = ledger.select(
+        "invoice_id", *PAYMENT_STATE, F.lead("transaction_date").over(order).alias("_until"), (F.row_number().over(order) == 1).alias("_first")
+    )
+    unpaid, date = F.col("amount_pmt_pct_cum") == 0, F.col("transaction_date")
+    rows = with_scalars(rows, dates.agg(F.collect_set("as_of").alias("_dates")))
+
+    def held(holds: bool, condition) -> Column:
+        return F.transform(F.filter("_dates", condition), lambda d: F.struct(d.alias("as_of"), F.lit(holds).alias("_holds")))
+
+    own = held(True, lambda d: (unpaid | (d > date)) & (F.col("_until").isNull() | (d <= F.col("_until"))))
+    before = held(False, lambda d: F.col("_first") & ~unpaid & (d <= date))
+    rows = rows.select("invoice_id", *PAYMENT_STATE, F.inline(F.concat(own, before)))
+    return rows.select("invoice_id", "as_of", *[F.when(F.col("_holds"), F.col(c)).alias(c) for c in PAYMENT_STATE])
+
+
 def date_features(df: DataFrame, forecast: str = "forecast_date", clipped: bool = True) -> DataFrame:
     """Months open, month due and its reciprocal, relative to the forecast date.
 

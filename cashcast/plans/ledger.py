@@ -15,6 +15,7 @@ from cashcast.operators import ledger as lg
 from cashcast.operators.features import date_features, remaining_share
 from cashcast.operators.training import outcome_candidates
 from cashcast.operators.features import payment_state_as_of as state_as_of
+from cashcast.operators.features import payment_states_as_of as states_as_of
 from cashcast.operators.joins import with_scalars
 from cashcast.storage import cut_lineage, intermediate_tables, store_tables
 from cashcast.sources.tables import (
@@ -174,20 +175,19 @@ def collected_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+AS_OF_COLUMNS = ["invoice_id", "as_of", "transaction_date", "payment_id", "amount_pmt", "amount_pmt_pct", "amount_pmt_pct_cum"]
+
+
 def payment_state_as_of(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2020, 1, 1)) -> DataFrame:
     """Each invoice's last payment state known strictly before ``as_of``."""
-    ledger = _ledger(spark, data_dir).rows
-    state = state_as_of(ledger, F.lit(as_of), header=["invoice_id"])
-    return state.select(
-        "invoice_id",
-        "as_of",
-        "transaction_date",
-        "payment_id",
-        "amount_pmt",
-        "amount_pmt_pct",
-        "amount_pmt_pct_cum",
-        remaining_share().alias("remaining_inv_pct"),
-    )
+    state = state_as_of(_ledger(spark, data_dir).rows, F.lit(as_of), header=["invoice_id"])
+    return state.select(*AS_OF_COLUMNS, remaining_share().alias("remaining_inv_pct"))
+
+
+def payment_states_as_of(spark: SparkSession, data_dir: str, dates: Sequence[dt.date]) -> DataFrame:
+    """:func:`payment_state_as_of` for many dates from one ledger: a row per invoice and date."""
+    asked = spark.createDataFrame([(d,) for d in dates], "as_of date")
+    return states_as_of(_ledger(spark, data_dir).rows, asked).select(*AS_OF_COLUMNS, remaining_share().alias("remaining_inv_pct"))
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str, dates: DataFrame | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ The invoices are made up for these tests.
 """
 
 import datetime as dt
+import functools
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,7 @@ from cashcast.functions import draw_month, month_diff
 from cashcast.operators import ledger as lg
 from cashcast.operators import training as tr
 from cashcast.operators.evaluation import best_run, forecast_error, rate_to_month
+from cashcast.operators.features import payment_state_as_of, payment_states_as_of
 from cashcast.operators.rules import apply_rules, rule_report
 from cashcast.plans import ledger as ledger_plans
 from cashcast.plans import training as training_plans
@@ -211,3 +213,16 @@ def test_features_as_of_given_dates(spark, small_dir):
     got = ledger_plans.point_in_time_features(spark, small_dir, dates)
     assert got.count() == dates.count()
     assert got.filter("month_due <> 1").count() == 0
+
+
+def test_states_of_fifty_dates_in_one_pass(spark, small_dir, rows):
+    # The made-up ledger has dates that equal payment dates; one share is so small that it rounds to 0.
+    tiny = ledger_of(spark, INVOICES[3:4], payments(("4", "A", "03-10", 0.01), ("4", "A", "04-10", 40.0))).rows
+    ledger = rows.filter("invoice_id <> '4'").union(tiny).union(ledger_plans.build_ledger(spark, small_dir).withColumn("payment_seq", F.lit(1))).cache()
+    dates = [dt.date(2020, 1, 15) + dt.timedelta(days=n) for n in [*range(0, 160, 4), *range(-3000, 300, 330)]]
+    assert len(set(dates)) == 50
+    found = payment_states_as_of(ledger, spark.createDataFrame([(d,) for d in dates + dates[:3]], "as_of date")).cache()
+    each = [payment_state_as_of(ledger, F.lit(d), header=["invoice_id"]) for d in dates]
+    wanted = functools.reduce(lambda a, b: a.union(b), each).cache()
+    assert found.count() == wanted.count() == 50 * ledger.select("invoice_id").distinct().count()
+    assert found.exceptAll(wanted).count() == 0
