@@ -104,33 +104,44 @@ class BlendedModel:
     algorithm: str = "stacked_ensemble"
 
     def predict(self, rows: DataFrame, column: str = "predicted_rate") -> DataFrame:
-        out = rows
-        for name, fm in self.bases.items():
-            out = fm.predict(out, f"_b_{name}")
-        cols = [f"_b_{n}" for n in self.bases]
-        assembled = VectorAssembler(inputCols=cols, outputCol=BLEND_FEATURES).transform(out.fillna(0.0, subset=cols))
+        return self.combined(with_base_predictions(rows, self.bases), column)
+
+    def combined(self, rows: DataFrame, column: str = "predicted_rate") -> DataFrame:
+        """As :meth:`predict`, for rows that have the base models' predictions already."""
         p = F.col(BLEND_PREDICTION)
-        scored = self.blender.transform(assembled).withColumn(column, F.when(~F.isnan(p), p))
-        return scored.drop(*cols, BLEND_FEATURES, BLEND_PREDICTION)
+        scored = self.blender.transform(_blend_input(rows, self.bases)).withColumn(column, F.when(~F.isnan(p), p))
+        return scored.drop(*map(base_column, self.bases), BLEND_FEATURES, BLEND_PREDICTION)
 
     def predicted_month(self, column: str = "predicted_rate") -> F.Column:
         return ev.rate_to_month(F.col(column), self.settings.target)
 
 
-def fit_blend(bases: dict[str, FittedModel], rows: DataFrame, s: ModelSettings) -> BlendedModel:
-    """Fit the weighted linear blend of the base models' predictions on ``rows``."""
-    cols = [f"_b_{n}" for n in bases]
-    out = rows
+def base_column(name: str) -> str:
+    """Column of a base model's prediction."""
+    return f"_b_{name}"
+
+
+def with_base_predictions(rows: DataFrame, bases: dict[str, FittedModel]) -> DataFrame:
     for name, fm in bases.items():
-        out = fm.predict(out, f"_b_{name}")
-    assembled = VectorAssembler(inputCols=cols, outputCol=BLEND_FEATURES).transform(out.fillna(0.0, subset=cols))
+        rows = fm.predict(rows, base_column(name))
+    return rows
+
+
+def _blend_input(rows: DataFrame, names) -> DataFrame:
+    cols = list(map(base_column, names))
+    return VectorAssembler(inputCols=cols, outputCol=BLEND_FEATURES).transform(rows.fillna(0.0, subset=cols))
+
+
+def fit_blend(bases: dict[str, FittedModel], predicted: DataFrame, s: ModelSettings, penalty: float = 0.001) -> BlendedModel:
+    """Fit the weighted linear blend of base models on rows with their predictions, see :func:`with_base_predictions`."""
     blender = LinearRegression(
         featuresCol=BLEND_FEATURES,
         labelCol=s.response,
         weightCol=s.weight_column,
         predictionCol=BLEND_PREDICTION,
-        regParam=0.001,
-    ).fit(assembled)
+        regParam=penalty,
+        solver="normal",
+    ).fit(_blend_input(predicted, bases))
     return BlendedModel(dict(bases), blender, s)
 
 
@@ -215,28 +226,27 @@ class Selection:
     candidates: list[tuple[str, float]]  # (algorithm, test sort metric) in the order fitted
 
 
-def fit_candidates(train: DataFrame, test: DataFrame, s: ModelSettings) -> tuple[Selection, dict[str, FittedModel]]:
-    """Fit each candidate family on ``train``, rank them by the weighted sort metric on ``test``.
-
-    Every listed family is fitted, however long it takes; the time budget is
-    only recorded with the run. Ties keep the earlier candidate, so the
-    same rows and settings always keep the same model.
-    """
+def fit_families(train: DataFrame, s: ModelSettings) -> dict[str, FittedModel]:
+    """Every listed family fitted on ``train``, however long it takes; the time budget is only recorded with the run."""
     train_x, features = assemble(train, s.predictors)
     train_x = train_x.persist(StorageLevel.MEMORY_AND_DISK)
-    test_x, _ = assemble(test, s.predictors, features)
-    fitted: dict[str, FittedModel] = {}
-    scores: list[tuple[str, float]] = []
     try:
-        for algorithm in s.algorithms:
-            model = estimator(algorithm, s).fit(train_x)
-            pipeline = PipelineModel(stages=list(features.stages) + [model])
-            fm = FittedModel(pipeline, algorithm, s)
-            row = ev.regression_metrics(model.transform(test_x), s.response, PREDICTION, s.weight_column).first()
-            scores.append((algorithm, _metric_key(row, s.sort_metric)))
-            fitted[algorithm] = fm
+        models = {algorithm: estimator(algorithm, s).fit(train_x) for algorithm in s.algorithms}
     finally:
         train_x.unpersist()
+    return {name: FittedModel(PipelineModel(stages=[*features.stages, model]), name, s) for name, model in models.items()}
+
+
+def fit_candidates(train: DataFrame, test: DataFrame, s: ModelSettings) -> tuple[Selection, dict[str, FittedModel]]:
+    """Fit each candidate family on ``train``, rank them by the weighted sort metric on ``test``.
+
+    Ties keep the earlier candidate, so the same rows and settings always keep the same model.
+    """
+    fitted = fit_families(train, s)
+    scores: list[tuple[str, float]] = []
+    for name, fm in fitted.items():
+        row = ev.regression_metrics(fm.pipeline.transform(test), s.response, PREDICTION, s.weight_column).first()
+        scores.append((name, _metric_key(row, s.sort_metric)))
     best = min(range(len(scores)), key=lambda i: (scores[i][1], i))
     return Selection(fitted[scores[best][0]], scores), fitted
 

@@ -200,3 +200,28 @@ def test_stacked_run_saves_the_blend(spark, small_dir, table):
     assert before == after and before
     blended = {(x["model"], x["split"]) for x in jobs.blended_metrics(table, jobs.fit_version(table, s), s).collect()}
     assert ("blend", "validation") in blended and ("ridge", "test") in blended
+
+
+def test_stack_on_unseen_rows(spark, small_dir, table, monkeypatch):
+    monkeypatch.setattr(jobs, "training_table", lambda *_: table)
+    few = md.ModelSettings(predictors=("due_per_month", "months_open"), algorithms=("ridge", "random_forest"))
+    found = {(r.model, r.split): r for r in jobs.train_stacked_model(spark, small_dir, 3, few).collect()}
+    assert len(found) == 9
+    sizes = {r["split"]: r["count"] for r in labelled_rows(table).groupBy("split").count().collect()}
+    for (model, split), r in found.items():
+        assert r["rows"] == sizes[{"out_of_fold": "train"}.get(split, split)]
+        assert found["stacked", "out_of_fold"].rmse <= found[model, "out_of_fold"].rmse + 1e-9
+    run = spark.read.parquet(jobs.run_table_path(spark)).filter("params.stacking and params.nfolds = 3").first()
+    kept = jobs.model_dir_of_run(spark, run.run_id)
+    stored = spark.read.parquet(kept.removesuffix("/model") + "/out_of_fold")
+    assert stored.count() == sizes["train"]
+    # A row's prediction comes from the model fitted without its fold.
+    rows = jobs.cv_folds(labelled_rows(table).filter("split = 'train'"), 3)
+    own = md.fit_one(rows.filter("cv_fold <> 2"), "ridge", few).predict(rows.filter("cv_fold = 2"), "p")
+    pairs = own.join(stored, "invoice_id").select((F.abs(F.col("p") - F.col("p_ridge")) < 1e-6).alias("same")).collect()
+    assert pairs and all(r.same for r in pairs)
+    assert md.load_model(spark, kept).algorithm == "stacked_ensemble"
+    other = jobs.out_of_fold(table, few, 4)
+    v = jobs.fit_version(table, few)
+    three, four = (jobs.fold_blend(v, p).blender.coefficients for p in (jobs.out_of_fold(table, few, 3), other))
+    assert three != four
