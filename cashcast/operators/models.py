@@ -10,6 +10,7 @@ recomputed from the parquet table they derive from.
 
 from __future__ import annotations
 
+import functools
 import json
 from dataclasses import asdict, dataclass, field
 
@@ -27,12 +28,13 @@ from pyspark.ml.regression import (
     RandomForestRegressor,
 )
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cashcast.operators import evaluation as ev
 from cashcast.operators.joins import with_scalars
+from cashcast.storage import cut_lineage
 
 # Predictor columns that are categories; every other predictor is numeric.
 CATEGORICAL = {"currency"}
@@ -305,6 +307,40 @@ def importance(fm: FittedModel, train: DataFrame) -> list[tuple[str, float]]:
     return list(zip(names, [float(v) for v in values]))
 
 
+#: Rows among which a predictor's values are dealt out anew, about.
+MIXED_TOGETHER = 10_000
+
+
+def mixed_importance(fm: FittedModel | BlendedModel, rows: DataFrame, seed: int = 42) -> DataFrame:
+    """How much the weighted mean absolute error on ``rows`` grows when one predictor's values are mixed up.
+
+    Within groups drawn by a hash of the invoice id, each row takes the value of the next one in another hash order, so every
+    value, null included, is used once and no group grows with the data. Works for any model, stacked ones too,
+    and trains nothing. Returns (predictor, test_error, mixed_error, importance, importance_rank).
+    """
+    s = fm.settings
+    groups = F.lit(max(1, -(-rows.count() // MIXED_TOGETHER)))
+    rows = rows.withColumn("_group", F.pmod(F.xxhash64(F.lit(seed), "invoice_id"), groups))
+    whole = Window.partitionBy("_group")
+
+    def mixed(predictor: str) -> F.Column:
+        order = whole.orderBy(F.xxhash64(F.lit(seed), F.lit(predictor), "invoice_id"), "invoice_id")
+        is_last = F.row_number().over(order) == F.count(F.lit(1)).over(whole)
+        return F.when(is_last, F.first(predictor).over(order)).otherwise(F.lead(predictor).over(order))
+
+    rows = cut_lineage(rows.withColumns({f"_mixed_{p}": mixed(p) for p in s.predictors}), "mixed-predictors")
+    parts = [fm.predict(rows, "_p").withColumn("predictor", F.lit(None).cast("string"))]
+    parts += [fm.predict(rows.withColumn(p, F.col(f"_mixed_{p}")), "_p").withColumn("predictor", F.lit(p)) for p in s.predictors]
+    scored = functools.reduce(lambda a, b: a.unionByName(b), [part.select("predictor", "_p", s.response, s.weight_column) for part in parts])
+    errors = ev.regression_metrics(scored, s.response, "_p", s.weight_column, by=["predictor"]).select("predictor", F.col("mae").alias("mixed_error"))
+    errors = cut_lineage(errors, "mixed-errors")
+    found = with_scalars(errors.filter("predictor is not null"), errors.filter("predictor is null").agg(F.max("mixed_error").alias("test_error")))
+    found = found.withColumn("importance", F.col("mixed_error") - F.col("test_error"))
+    # One row per predictor.
+    rank = F.row_number().over(Window.orderBy(F.desc("importance"), "predictor"))
+    return found.select("predictor", "test_error", "mixed_error", "importance", rank.alias("importance_rank"))
+
+
 def importance_table(spark: SparkSession, pairs: list[tuple[str, float]]) -> DataFrame:
     """Relative, scaled (by the maximum) and percentage (by the sum) importance, one row per input."""
     rows = spark.createDataFrame(pairs, T.StructType([

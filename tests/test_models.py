@@ -225,3 +225,18 @@ def test_stack_on_unseen_rows(spark, small_dir, table, monkeypatch):
     v = jobs.fit_version(table, few)
     three, four = (jobs.fold_blend(v, p).blender.coefficients for p in (jobs.out_of_fold(table, few, 3), other))
     assert three != four
+
+
+def test_importance_is_kept_with_each_run(spark, small_dir, table, monkeypatch):
+    monkeypatch.setattr(md, "MIXED_TOGETHER", 50)
+    both = md.ModelSettings(predictors=("due_per_month", "constant"), algorithms=("ridge", "random_forest"), stacking=True)
+    rows = table.withColumn("constant", F.lit(3.0))
+    v, run = jobs.evaluate_version(spark, rows, small_dir, both)
+    run = run.first()
+    found = {r.predictor: r for r in jobs.importance_of_run(spark, run.run_id).collect()}
+    assert v.kept.algorithm == "stacked_ensemble" and set(found) == set(both.predictors)
+    assert all(r.test_error == pytest.approx(run.test_mae) and r.importance == r.mixed_error - r.test_error for r in found.values())
+    assert found["constant"].importance == pytest.approx(0, abs=1e-12) and found["due_per_month"].importance > 0
+    assert found["due_per_month"].importance_rank == 1
+    again = {r.predictor: r.mixed_error for r in jobs.version_importance(v).collect()}
+    assert again == {name: pytest.approx(r.mixed_error) for name, r in found.items()}
