@@ -240,3 +240,11 @@ def test_importance_is_kept_with_each_run(spark, small_dir, table, monkeypatch):
     assert found["due_per_month"].importance_rank == 1
     again = {r.predictor: r.mixed_error for r in jobs.version_importance(v).collect()}
     assert again == {name: pytest.approx(r.mixed_error) for name, r in found.items()}
+
+
+def test_scoring_takes_the_best_run_of_its_own_data(spark, small_dir, version, tmp_path):
+    runs = str(tmp_path / "runs")
+    assert jobs.best_logged_model(spark, small_dir, runs) is None
+    run = jobs.log_run(spark, version, small_dir, runs).first()
+    assert jobs.best_logged_model(spark, small_dir + "/", runs) == jobs.model_dir_of_run(spark, run.run_id, runs)
+    assert jobs.best_logged_model(spark, str(tmp_path / "other"), runs) is None
