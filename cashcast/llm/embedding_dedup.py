@@ -109,8 +109,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, **search
     Vectors are compared only within a label and only with vectors of the same
     length. Rows with a null label, and vectors that are null, empty, zero or hold a null or
     non-finite component, link with nothing. Equal vectors are compared once
-    and count as often as they occur.
+    and count as often as they occur. Other columns are ignored.
     """
+    vectors = vectors.select("vec_id", "embedding", "label")
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = vectors.filter(F.col("label").isNotNull() & ~bad & F.exists("embedding", lambda x: x != 0))
     grouped = usable.groupBy("label", F.col("embedding").alias("vector")).agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
