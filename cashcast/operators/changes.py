@@ -9,7 +9,7 @@ replayed after a restart without changing the result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashcast.sources.tables import INVOICE_COLUMNS
@@ -61,3 +61,19 @@ def apply_changes(current: DataFrame, latest: DataFrame) -> DataFrame:
     )
     keep = ~(F.col("_take") & (F.col("_op") == F.lit("delete")))
     return out.filter(keep).select(*CHANGE_COLUMNS)
+
+
+def versions(invoices: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every invoice with the span ``valid_from`` up to ``valid_to`` in which it held.
+
+    A row of ``invoices`` is its id's first version, each upsert starts another and any next change ends one.
+    Versions that a change of the same moment replaced are left out. Repeated rows and the order of the feed don't matter.
+    """
+    first = invoices.select(*INVOICE_COLUMNS, F.lit("upsert").alias("op"), F.lit(None).cast("long").alias("change_id"),
+                            F.lit(None).cast("timestamp").alias("changed_at"), F.lit(0).alias("is_change"))
+    feed = changes.select(*INVOICE_COLUMNS, "op", "change_id", "changed_at", F.lit(1).alias("is_change")).distinct()
+    in_order = Window.partitionBy("id").orderBy("is_change", "changed_at", "change_id")
+    spans = first.unionByName(feed).withColumn("valid_to", F.lead("changed_at").over(in_order))
+    held = spans.filter((F.col("op") == "upsert") & ~F.coalesce(F.col("changed_at") == F.col("valid_to"), F.lit(False)))
+    number = F.row_number().over(in_order).alias("version")
+    return held.select("id", number, F.col("changed_at").alias("valid_from"), "valid_to", "change_id", *IMAGE)

@@ -18,6 +18,11 @@ def merge_invoice_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged_invoices(read_invoices(spark, data_dir), read_table(spark, data_dir, "invoice_changes"))
 
 
+def invoice_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every invoice with the time span in which it held."""
+    return ch.versions(distinct_invoices(read_invoices(spark, data_dir)), read_table(spark, data_dir, "invoice_changes"))
+
+
 def merge_into_table(spark: SparkSession, table_path: str, changes: DataFrame, out_path: str) -> str:
     """Write the stored table at ``table_path`` with ``changes`` applied as a new table at ``out_path``.
 

@@ -12,7 +12,7 @@ import pytest
 from cashcast.config import Settings
 from cashcast.operators import ledger as lg
 from cashcast.sources.tables import read_invoices, read_payments
-from cashcast.plans import changes, changes_sql, evaluation, evaluation_sql, ledger, ledger_sql, reports, reports_sql, training, training_sql
+from cashcast.plans import changes, changes_sql, collections, collections_sql, evaluation, evaluation_sql, ledger, ledger_sql, reports, reports_sql, training, training_sql
 from tests.oracle import compare, duck
 
 CASES = [
@@ -69,6 +69,10 @@ CASES = [
     ("window_coverage", reports.window_coverage, reports_sql.WINDOW_COVERAGE_SQL),
     ("payment_arrival_lag", reports.payment_arrival_lag, reports_sql.PAYMENT_ARRIVAL_LAG_SQL),
     ("merge_invoice_changes", changes.merge_invoice_changes, changes_sql.MERGE_INVOICE_CHANGES_SQL),
+    ("invoice_history", changes.invoice_history, changes_sql.INVOICE_HISTORY_SQL),
+    ("collection_curve", collections.collection_curve, collections_sql.COLLECTION_CURVE_SQL),
+    ("aging_roll_rates", collections.aging_roll_rates, collections_sql.AGING_ROLL_RATES_SQL),
+    ("match_orphan_payments", collections.match_orphan_payments, collections_sql.MATCH_ORPHAN_PAYMENTS_SQL),
     ("benchmark_regression_metrics", evaluation.benchmark_regression_metrics, evaluation_sql.BENCHMARK_REGRESSION_METRICS_SQL),
     ("monthly_forecast_error", evaluation.monthly_forecast_error, evaluation_sql.MONTHLY_FORECAST_ERROR_SQL),
     ("due_date_benchmark", evaluation.due_date_benchmark, evaluation_sql.DUE_DATE_BENCHMARK_SQL),
