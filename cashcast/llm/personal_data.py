@@ -49,7 +49,6 @@ OTHER_BEFORE = (
 OTHER_AFTER = r"(?i)^\x20?(?:[%$€£]|(?:units|items|pieces|rows|words|times|kg|km|tons|usd|eur|euros|dollars)\b)"
 
 FEATURES = ["kind", "length", "digits", "groups", "spaces", "hyphens", "dots", "brackets", "letters", "luhn", "named"]
-SAMPLE = 20_000
 PRECISION = 0.98
 
 
@@ -134,26 +133,28 @@ def proposed_spans(docs: DataFrame) -> DataFrame:
     return known.filter("search = -1 or strict or not overlapped").select("doc_id", "row", "strict", "label", "start", "end", *FEATURES)
 
 
-def accepted_spans(spans: DataFrame, sample: int = SAMPLE, precision: float = PRECISION, seed: int = 5) -> DataFrame:
+def accepted_spans(spans: DataFrame, precision: float = PRECISION, seed: int = 5) -> DataFrame:
     """The candidates among ``spans`` that the trees accept.
 
-    At most about ``sample`` labelled spans, drawn by hash, teach the trees; every second of them is held out
-    to find the lowest score above which at least ``precision`` of them are personal data. Without examples
-    of both sorts nothing is accepted. Of several kinds proposed for one place, that of the highest score is taken.
+    Every labelled span counts: half of them, by hash, teach the trees, and the others are held out to find the lowest
+    score above which at least ``precision`` of them are personal data. Spans alike in features and label are one
+    example of their number's weight. Without examples of both sorts nothing is accepted. Of several kinds proposed
+    for one place, that of the highest score is taken.
     """
-    drawn = F.pmod(F.xxhash64(F.lit(seed), "row", "start", "kind"), F.lit(1_000_000))
     candidates, labelled = spans.filter("kind is not null and not strict and label is null"), spans.filter("label is not null")
-    total = labelled.count()
-    taught = labelled.filter(drawn < int(min(1.0, sample / max(total, 1)) * 1_000_000)).withColumn("held_out", drawn % 2 == 1)
-    learned = taught.filter("not held_out")
+    held_out = F.pmod(F.xxhash64(F.lit(seed), "row", "start", "kind"), F.lit(2)) == 1
+    examples = labelled.groupBy(held_out.alias("held_out"), "label", *FEATURES).agg(F.count("*").cast("double").alias("weight"))
+    examples = cut_lineage(examples, "personal-data-examples")
+    learned = examples.filter("not held_out")
     if learned.select("label").distinct().count() < 2:
         return candidates.limit(0)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    trees = GBTClassifier(maxIter=8, maxDepth=4, seed=seed).fit(assembler.transform(learned))
+    trees = GBTClassifier(maxIter=8, maxDepth=4, seed=seed, weightCol="weight").fit(assembler.transform(learned))
     model = PipelineModel([assembler, trees])
     score = F.round(F.element_at(vector_to_array("probability"), 2), 2).alias("score")
-    bands = model.transform(taught.filter("held_out")).groupBy(score).agg(F.count("*"), F.sum("label")).orderBy(F.desc("score")).collect()
-    threshold, seen, right = 2.0, 0, 0.0
+    scored = model.transform(examples.filter("held_out")).groupBy(score)
+    bands = scored.agg(F.sum("weight"), F.sum(F.col("label") * F.col("weight"))).orderBy(F.desc("score")).collect()
+    threshold, seen, right = 2.0, 0.0, 0.0
     for band, count, hits in bands:
         seen, right = seen + count, right + hits
         if right >= precision * seen:

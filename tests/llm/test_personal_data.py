@@ -4,7 +4,9 @@ import hashlib
 import random
 import re
 
-from cashcast.llm.personal_data import personal_data
+from pyspark.sql import functions as F
+
+from cashcast.llm.personal_data import FEATURES, accepted_spans, personal_data
 
 SCHEMA = "doc_id long, text string, row long, kind string, start string"
 PLAIN = {
@@ -58,3 +60,13 @@ def test_data_without_its_marks_is_added(spark):
     found = {r.doc_id: r.spans for r in personal_data(documents(spark, texts + asked)).collect()}
     assert [found[len(texts) + n] for n in range(3)] == ["phone:10:24", "email:9:32", ""]
     assert all(found[n] == "" for n in range(2, len(texts), 3))
+
+
+def test_every_labelled_span_teaches(spark):
+    """Sixteen examples among 400,000 are enough to accept a candidate like them."""
+    rare = F.col("id") % 25_000 == 0
+    spans = spark.range(400_001).select(
+        F.lit(1).alias("doc_id"), F.col("id").alias("row"), F.lit(False).alias("strict"), F.when(F.col("id") < 400_000, rare.cast("double")).alias("label"),
+        F.lit(0).alias("start"), F.lit(9).alias("end"), *[F.when(rare & F.lit(name == "dots"), 3.0).otherwise(0.0).cast("float").alias(name) for name in FEATURES],
+    )
+    assert [r.row for r in accepted_spans(spans).collect()] == [400_000]
