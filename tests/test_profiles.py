@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cashcast.operators.profiling import profile
-from cashcast.plans.reports import approx_distinct_customers
+from cashcast.plans.reports import approx_distinct_customers, customer_sketches
 
 
 @pytest.fixture(scope="module")
@@ -109,3 +109,11 @@ def test_approximate_distinct_customers(spark, odd_dir):
             assert g["customers"] == row["customers"]
         else:
             assert math.fabs(g["customers"] - row["customers"]) <= 0.05 * row["customers"]
+
+
+def test_no_sketch_is_kept_per_invoice(spark):
+    inv = spark.createDataFrame([("a", 1, "x"), ("a", 2, "x"), ("a", 2, "x"), (None, 3, "y")], "company_id string, id long, customer_id string")
+    found = customer_sketches(inv, ["company_id"], 0.01)
+    assert {tuple(r) for r in found.collect()} == {("a", 2, 1), (None, 1, 1)}
+    sketching = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "approx_count_distinct" in line]
+    assert sketching and not any(" id#" in line for line in sketching)
