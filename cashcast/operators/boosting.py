@@ -41,8 +41,10 @@ def boost(
         return None, []
     x, features = assemble(fitted, s.predictors)
     both = x.withColumn("watched", F.lit(False)).unionByName(features.transform(watched).withColumn("watched", F.lit(True)))
-    both = both.select("watched", FEATURES, s.response, s.weight_column, F.lit(float(base)).alias("total"))
-    both = cut_lineage(both, "boosting").persist(StorageLevel.MEMORY_AND_DISK)
+    # Rows alike in features and response stay alike in every round, so one of their summed weight stands for them.
+    both = both.groupBy("watched", FEATURES, s.response).agg(F.sum(weight).alias(s.weight_column), F.count(F.lit(1)).alias("alike"))
+    both = cut_lineage(both.withColumn("total", F.lit(float(base))), "boosting").persist(StorageLevel.MEMORY_AND_DISK)
+    counts = {r["watched"]: r["rows"] for r in both.groupBy("watched").agg(F.sum("alike").alias("rows")).collect()}
     trees, rounds = [], []
     while len(rounds) < max_rounds and not should_stop([r[4] for r in rounds], s.stopping_tolerance, patience):
         name, error = f"_f_tree_{len(trees)}", label - F.col("total")
@@ -56,7 +58,7 @@ def boost(
         found = {r["watched"]: r for r in ev.regression_metrics(grown, s.response, "total", s.weight_column, by=["watched"]).collect()}
         both.unpersist()
         both = grown
-        rounds.append((len(trees), found[False]["rows"], found[True]["rows"], found[False]["mae"], found[True]["mae"]))
+        rounds.append((len(trees), counts[False], counts[True], found[False]["mae"], found[True]["mae"]))
     both.unpersist()
     kept = min(rounds, key=lambda r: (r[4], r[0]))[0]
     total = " + ".join([repr(float(base)), *[f"{STEP} * _f_tree_{n}" for n in range(kept)]])

@@ -1,6 +1,6 @@
 """Boosting with early stopping on a small made-up table."""
 
-from cashcast.operators import evaluation as ev
+from cashcast.operators import boosting, evaluation as ev
 from cashcast.operators.boosting import boost, should_stop
 from cashcast.operators.models import ModelSettings
 
@@ -24,3 +24,11 @@ def test_boosting(spark):
     other = boost(fitted, spark.createDataFrame([(0.5, 9.0, 1.0)], schema), settings, max_rounds=2)[1]
     assert all(abs(a[3] - b[3]) < 1e-12 for a, b in zip(rounds, other))
     assert boost(fitted, watched.limit(0), settings) == (None, [])
+
+
+def test_rows_alike_are_boosted_as_one(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(boosting, "cut_lineage", lambda df, name: stored.append(df.count()) or df)
+    rows = spark.createDataFrame([(1 / (1 + n % 5), 0.5, 1.0) for n in range(200)], "due_per_month double, collected_per_month double, inv_company_weight double")
+    assert boost(rows, rows, ModelSettings(), max_rounds=1)[1][0][:3] == (1, 200, 200)
+    assert stored == [10]
