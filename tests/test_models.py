@@ -251,7 +251,7 @@ def test_scoring_takes_the_best_run_of_its_own_data(spark, small_dir, version, t
 
 
 def test_fits_see_alike_rows_once(spark, monkeypatch):
-    """A huber fit of distinct examples is that of the rows, and boosting is given no more rows than there are examples."""
+    """Boosting is given one row for all that are alike; the other families see every row."""
     rows = [(n % 3 / 2, n % 2 / 4 + n % 3 / 5, 1.0 + n % 5) for n in range(600)]
     table = spark.createDataFrame(rows, "due_per_month double, collected_per_month double, inv_company_weight double")
     s, fitted_on, estimator = md.ModelSettings(), {}, md.estimator
@@ -271,6 +271,6 @@ def test_fits_see_alike_rows_once(spark, monkeypatch):
     plain = estimator("ridge", s).fit(assembled)
     monkeypatch.setattr(md, "estimator", watched)
     models = md.fit_assembled(assembled, s.algorithms, s)
-    assert fitted_on == {"ridge": 6, "generalized_linear": 6, "random_forest": 600, "gradient_boosting": 6}
+    assert fitted_on == {"ridge": 600, "generalized_linear": 600, "random_forest": 600, "gradient_boosting": 6}
     assert models["ridge"].coefficients[0] == pytest.approx(plain.coefficients[0], abs=1e-4)
     assert models["ridge"].intercept == pytest.approx(plain.intercept, abs=1e-4)
