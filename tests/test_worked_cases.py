@@ -21,6 +21,7 @@ from cashcast.operators.features import payment_state_as_of, payment_states_as_o
 from cashcast.operators.rules import apply_rules, rule_report
 from cashcast.plans import ledger as ledger_plans
 from cashcast.plans import training as training_plans
+from cashcast.sources.tables import distinct_payments
 
 INVOICE_SCHEMA = (
     "id string, company_id string, customer_id string, invoice_date date, due_date date, amount_inv double, "
@@ -226,3 +227,11 @@ def test_states_of_fifty_dates_in_one_pass(spark, small_dir, rows):
     wanted = functools.reduce(lambda a, b: a.union(b), each).cache()
     assert found.count() == wanted.count() == 50 * ledger.select("invoice_id").distinct().count()
     assert found.exceptAll(wanted).count() == 0
+
+
+def test_copies_of_payments_are_removed_without_sorting(spark):
+    paid = spark.createDataFrame(PAYMENTS + PAYMENTS[:3], PAYMENT_SCHEMA)
+    kept = distinct_payments(paid)
+    assert kept.columns == paid.columns
+    assert sorted(kept.collect()) == sorted(paid.limit(len(PAYMENTS)).collect())
+    assert "Sort" not in kept._jdf.queryExecution().executedPlan().toString()
