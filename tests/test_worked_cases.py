@@ -235,3 +235,26 @@ def test_copies_of_payments_are_removed_without_sorting(spark):
     assert kept.columns == paid.columns
     assert sorted(kept.collect()) == sorted(paid.limit(len(PAYMENTS)).collect())
     assert "Sort" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_training_table_without_its_report_writes_only_what_it_needs(spark, monkeypatch):
+    written = {}
+
+    def noted(df, name="stage"):
+        written[name] = df.columns
+        return storage.cut_lineage(df, name)
+
+    monkeypatch.setattr(lg, "cut_lineage", noted)
+    monkeypatch.setattr(training_plans, "cut_lineage", noted)
+    tables = spark.createDataFrame(INVOICES, INVOICE_SCHEMA), spark.createDataFrame(PAYMENTS, PAYMENT_SCHEMA)
+    alone = training_plans.build_training(*tables).table.sort("invoice_id").collect()
+    assert set(written) == {"range-starts", "running-shares", "outcome-candidates"}
+    assert not {"received_at", "converted_amount_pmt", "_running"} & set(written["running-shares"])
+    reported = training_plans.build_training(*tables, reported=True)
+    assert "checked-payments" in written and reported.filter_report().count() > 0
+    assert reported.table.sort("invoice_id").collect() == alone
+
+
+def test_outcomes_are_aggregated_by_hashing(rows):
+    plan = tr.outcome_candidates(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
