@@ -13,7 +13,7 @@ from cashcast.functions import draw_month, month_diff
 from cashcast.operators import checks as ck
 from cashcast.operators import ledger as lg
 from cashcast.operators.features import date_features, remaining_share
-from cashcast.operators.training import outcome_candidates
+from cashcast.operators.training import LEDGER_INPUT, outcome_candidates
 from cashcast.operators.features import payment_state_as_of as state_as_of
 from cashcast.operators.features import payment_states_as_of as states_as_of
 from cashcast.operators.joins import with_scalars
@@ -26,8 +26,8 @@ from cashcast.sources.tables import (
 )
 
 
-def _ledger(spark: SparkSession, data_dir: str, s: Settings = DEFAULTS) -> lg.Ledger:
-    return lg.build_ledger(read_invoices(spark, data_dir), read_payments(spark, data_dir), s)
+def _ledger(spark: SparkSession, data_dir: str, s: Settings = DEFAULTS, columns: list[str] | None = None) -> lg.Ledger:
+    return lg.build_ledger(read_invoices(spark, data_dir), read_payments(spark, data_dir), s, columns)
 
 
 def ledger_tables(built: lg.Ledger) -> dict[str, DataFrame]:
@@ -132,7 +132,7 @@ def open_positions(
     as_of = latest_payment_date(payments_raw) if as_of is None else as_of
     rows = with_scalars(ledger.filter(F.col("status") == F.lit("OPEN")), as_of)
     rows = rows.filter(F.col("invoice_date") <= F.col("as_of"))
-    state = state_as_of(rows, F.col("as_of")).withColumnRenamed("as_of", "forecast_date")
+    state = state_as_of(rows, F.col("as_of"), columns=["amount_pmt_pct_cum"]).withColumnRenamed("as_of", "forecast_date")
     state = date_features(state, "forecast_date")
     remaining = remaining_share()
     return state.select(
@@ -157,7 +157,7 @@ def open_positions(
 
 def open_invoice_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which invoices are open now, how much of each is unpaid and when it falls due."""
-    still_open = _ledger(spark, data_dir).rows_where(F.col("status") == F.lit("OPEN"))
+    still_open = _ledger(spark, data_dir, columns=LEDGER_INPUT).rows_where(F.col("status") == F.lit("OPEN"))
     return open_positions(still_open, read_payments(spark, data_dir))
 
 

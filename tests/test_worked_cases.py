@@ -258,3 +258,18 @@ def test_a_training_table_without_its_report_writes_only_what_it_needs(spark, mo
 def test_outcomes_are_aggregated_by_hashing(rows):
     plan = tr.outcome_candidates(rows)._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_open_positions_write_only_the_ledger_columns_they_need(spark, small_dir, monkeypatch):
+    written = {}
+
+    def noted(df, name="stage"):
+        written[name] = df.columns
+        return storage.cut_lineage(df, name)
+
+    monkeypatch.setattr(lg, "cut_lineage", noted)
+    found = ledger_plans.open_invoice_positions(spark, small_dir)
+    assert not {"payment_id", "received_at", "converted_amount_pmt"} & set(written["running-shares"])
+    whole = lg.build_ledger(ledger_plans.read_invoices(spark, small_dir), ledger_plans.read_payments(spark, small_dir)).rows
+    expected = ledger_plans.open_positions(whole, ledger_plans.read_payments(spark, small_dir))
+    assert found.count() > 0 and sorted(found.collect()) == sorted(expected.collect())
