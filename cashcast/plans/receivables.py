@@ -233,8 +233,11 @@ def customer_history(training: DataFrame) -> DataFrame:
 
 
 def customer_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment history of each training invoice's customer, known before the forecast date."""
-    return customer_history(cut_lineage(training_build(spark, data_dir).table, "training-table"))
+    """Payment history of each training invoice's customer, known before the forecast date.
+
+    It needs only dates that the outcomes have, so company weights, labels and folds are left out.
+    """
+    return customer_history(training_build(spark, data_dir).outcomes)
 
 
 def left_out(built: lg.Ledger) -> DataFrame:

@@ -4,6 +4,8 @@ import datetime as dt
 
 from cashcast.operators import ledger as lg
 from cashcast.plans import receivables
+from cashcast.plans.training import training_build
+from cashcast.storage import cut_lineage
 from tests.test_worked_cases import INVOICE_SCHEMA, INVOICES, PAYMENT_SCHEMA, PAYMENTS, invoice, payments
 
 LEDGER = (
@@ -77,3 +79,12 @@ def test_aging_bands_add_up(spark):
     schema = "company_id string, customer_id string, due_date date, forecast_date date, unpaid_usd double"
     (row,) = receivables.aging(spark.createDataFrame(rows, schema)).collect()
     assert tuple(row)[2:] == (7, day("02-19"), 127.0, 1.0, 6.0, 8.0, 48.0, 64.0)
+
+
+def test_customer_history_writes_no_training_table(spark, small_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(receivables, "cut_lineage", lambda df, name: written.append(name) or cut_lineage(df, name), raising=False)
+    found = receivables.customer_history_features(spark, small_dir)
+    expected = receivables.customer_history(training_build(spark, small_dir).table)
+    assert found.count() > 0 and sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
+    assert not written
