@@ -274,3 +274,19 @@ def test_fits_see_alike_rows_once(spark, monkeypatch):
     assert fitted_on == {"ridge": 600, "generalized_linear": 600, "random_forest": 600, "gradient_boosting": 6}
     assert models["ridge"].coefficients[0] == pytest.approx(plain.coefficients[0], abs=1e-4)
     assert models["ridge"].intercept == pytest.approx(plain.intercept, abs=1e-4)
+
+
+def test_large_tables_sum_alike_rows_in_parts(spark):
+    """Made-up rows of six examples: none is lost, and linear fits stay close to those on single rows."""
+    rows = [(n % 3 / 2, n % 2 / 4 + n % 3 / 5, 1.0 + n % 50) for n in range(3000)]
+    table = spark.createDataFrame(rows, "due_per_month double, collected_per_month double, inv_company_weight double")
+    s = md.ModelSettings()
+    assembled, _ = md.assemble(table, s.predictors)
+    assert md.fitted_rows(assembled, s).count() == 3000
+    summed = md.fitted_rows(assembled, s, singly=2999, parts=40)
+    assert 6 < summed.count() <= 6 * 40
+    assert summed.agg(F.sum(s.weight_column)).first()[0] == sum(r[2] for r in rows)
+    for algorithm in ("ridge", "generalized_linear"):
+        single, parts = (md.estimator(algorithm, s).fit(x) for x in (assembled, summed))
+        assert parts.coefficients[0] == pytest.approx(single.coefficients[0], abs=1e-3)
+        assert parts.intercept == pytest.approx(single.intercept, abs=1e-3)
