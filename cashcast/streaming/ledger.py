@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cashcast.config import DEFAULTS, Settings
 from cashcast.operators import ledger as lg
 from cashcast.sources.tables import distinct_payments, read_invoices, read_table
-from cashcast.storage import is_folder, new_output_dir
+from cashcast.storage import intermediate_tables, is_folder, new_output_dir
 from cashcast.streaming.sources import read_log, stream_table
 
 STATE_PARTS = ["base", "latest_date", "invoice_quarantine", "payment_quarantine", "join_quarantine"]
@@ -82,6 +82,7 @@ def rebuild_buckets(spark: SparkSession, data_dir: str, table: LedgerTable, buck
     if buckets is not None:
         invoices = invoices.filter(table.bucket("id").isin(buckets))
     ledger = lg.build_ledger(invoices, payments, s)
+    ledger.inputs.store_checked()
     kept = ledger.joined.kept
     parts = {
         "base": ledger.base_rows.select(*[c for c in lg.LEDGER_COLUMNS if c != "final_date_open"]),
@@ -116,14 +117,17 @@ def start(
     feed = stream_table(spark, data_dir, "invoice_payments", files_per_trigger)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        new = distinct_payments(batch).withColumn("bucket", table.bucket("invoice_id"))
-        new.write.mode("overwrite").partitionBy("bucket").parquet(f"{table.log}/batch_id={batch_id}")
-        # At most ``table.buckets`` values.
-        touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+        new, logged = distinct_payments(batch).withColumn("bucket", table.bucket("invoice_id")), f"{table.log}/batch_id={batch_id}"
+        new.write.mode("overwrite").partitionBy("bucket").parquet(logged)
         if batch_id == 0:  # also when it is replayed after breaking off half written
-            rebuild_buckets(spark, data_dir, table, None, s)
-        elif touched:
-            rebuild_buckets(spark, data_dir, table, touched, s)
+            with intermediate_tables(spark):
+                rebuild_buckets(spark, data_dir, table, None, s)
+            return
+        # At most ``table.buckets`` values, read off the log's folders.
+        touched = [r["bucket"] for r in spark.read.schema(new.schema).parquet(logged).select("bucket").distinct().collect()]
+        if touched:
+            with intermediate_tables(spark):
+                rebuild_buckets(spark, data_dir, table, touched, s)
 
     writer = feed.writeStream.foreachBatch(apply_batch).option("checkpointLocation", table.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")

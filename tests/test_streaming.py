@@ -13,6 +13,8 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from cashcast import storage
+from cashcast.operators import ledger as lg
 from cashcast.plans import changes_sql, ledger_sql
 from cashcast.streaming import changes as change_stream
 from cashcast.streaming import collections
@@ -87,3 +89,18 @@ def test_daily_collections_restart_and_late_rows(spark, odd_dir):
     land(root, "invoice_payments", chunks, 3, 4)
     collections.start(spark, root, table, files_per_trigger=1).awaitTermination()
     compare(collections.current_totals(spark, table), duck(odd_dir), streams_sql.COLLECTIONS_BY_DAY_SQL)
+
+
+def test_payment_ledger_checks_each_batch_once(spark, small_dir, monkeypatch):
+    """The checked inputs are stored for all that reads them, and gone when the batch is done."""
+    written = {}
+
+    def noted(df, name="stage"):
+        stored = storage.cut_lineage(df, name)
+        written[name] = stored.inputFiles()
+        return stored
+
+    monkeypatch.setattr(lg, "cut_lineage", noted)
+    assert ledger_stream.payment_ledger_stream(spark, small_dir).count() > 0
+    assert {"checked-invoices", "checked-payments", "running-shares"} <= set(written)
+    assert not any(os.path.exists(file.removeprefix("file://")) for files in written.values() for file in files)
