@@ -26,8 +26,8 @@ from cashcast.sources.tables import (
 )
 
 
-def _ledger(spark: SparkSession, data_dir: str, s: Settings = DEFAULTS, columns: list[str] | None = None) -> lg.Ledger:
-    return lg.build_ledger(read_invoices(spark, data_dir), read_payments(spark, data_dir), s, columns)
+def _ledger(spark: SparkSession, data_dir: str, s: Settings = DEFAULTS) -> lg.Ledger:
+    return lg.build_ledger(read_invoices(spark, data_dir), read_payments(spark, data_dir), s)
 
 
 def ledger_tables(built: lg.Ledger) -> dict[str, DataFrame]:
@@ -155,10 +155,19 @@ def open_positions(
     )
 
 
+def open_ledger(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """The ledger that :func:`open_positions` takes, built from open invoices alone.
+
+    An invoice's shares come from its own payments. Only the date of rows without a payment, which positions do not
+    depend on, is another than in the whole ledger: the latest payment of an open invoice.
+    """
+    return lg.build_ledger(invoices.filter(F.col("status") == F.lit("OPEN")), payments, columns=LEDGER_INPUT).rows
+
+
 def open_invoice_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which invoices are open now, how much of each is unpaid and when it falls due."""
-    still_open = _ledger(spark, data_dir, columns=LEDGER_INPUT).rows_where(F.col("status") == F.lit("OPEN"))
-    return open_positions(still_open, read_payments(spark, data_dir))
+    payments = read_payments(spark, data_dir)
+    return open_positions(open_ledger(read_invoices(spark, data_dir), payments), payments)
 
 
 def collected(ledger: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from cashcast.operators import ledger as lg
 from cashcast.operators.checks import failed_checks, invoice_checks, payment_checks
 from cashcast.operators.joins import with_scalars
 from cashcast.plans.changes import merged_invoices
-from cashcast.plans.ledger import latest_payment_date, ledger_tables, open_invoice_positions, open_positions
+from cashcast.plans.ledger import latest_payment_date, ledger_tables, open_invoice_positions, open_ledger, open_positions
 from cashcast.plans.training import training_build
 from cashcast.sources.tables import read_invoices, read_payments, read_table
 from cashcast.storage import cut_lineage, intermediate_tables, store_tables
@@ -146,8 +146,7 @@ def position_changes(invoices: DataFrame, payments: DataFrame, changes: DataFram
     terms = ["company_id", "due_date", "amount_inv", "root_exchange_rate_value_inv"]
 
     def side(table: DataFrame, name: str) -> DataFrame:
-        still_open = lg.build_ledger(table, payments).rows_where(F.col("status") == "OPEN")
-        found = open_positions(still_open, payments, as_of, ["root_exchange_rate_value_inv"])
+        found = open_positions(open_ledger(table, payments), payments, as_of, ["root_exchange_rate_value_inv"])
         return found.select("invoice_id", F.struct(*terms).alias(f"terms_{name}"), F.col("unpaid_usd").alias(f"unpaid_usd_{name}"))
 
     status = merged.groupBy(F.col("id").alias("invoice_id")).agg(F.max("status").alias("status"), F.lit(True).alias("known"))

@@ -273,3 +273,15 @@ def test_open_positions_write_only_the_ledger_columns_they_need(spark, small_dir
     whole = lg.build_ledger(ledger_plans.read_invoices(spark, small_dir), ledger_plans.read_payments(spark, small_dir)).rows
     expected = ledger_plans.open_positions(whole, ledger_plans.read_payments(spark, small_dir))
     assert found.count() > 0 and sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_open_positions_build_the_ledger_of_open_invoices_only(spark, small_dir, monkeypatch):
+    written = {}
+
+    def noted(df, name="stage"):
+        written[name] = storage.cut_lineage(df, name)
+        return written[name]
+
+    monkeypatch.setattr(lg, "cut_lineage", noted)
+    assert ledger_plans.open_invoice_positions(spark, small_dir).count() > 0
+    assert [r["status"] for r in written["running-shares"].select("status").distinct().collect()] == ["OPEN"]
