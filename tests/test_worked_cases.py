@@ -285,3 +285,26 @@ def test_open_positions_build_the_ledger_of_open_invoices_only(spark, small_dir,
     monkeypatch.setattr(lg, "cut_lineage", noted)
     assert ledger_plans.open_invoice_positions(spark, small_dir).count() > 0
     assert [r["status"] for r in written["running-shares"].select("status").distinct().collect()] == ["OPEN"]
+
+
+def test_the_training_filter_report_makes_no_predictors(spark, small_dir, monkeypatch):
+    written = {}
+
+    def noted(df, name="stage"):
+        written[name] = set(df.columns)
+        return storage.cut_lineage(df, name)
+
+    monkeypatch.setattr(lg, "cut_lineage", noted)
+    monkeypatch.setattr(training_plans, "cut_lineage", noted)
+    found = training_plans.training_filter_report(spark, small_dir).sort("position").collect()
+    assert not {"amount_inv", "customer_id", "forecast_date"} & (written["running-shares"] | written["ruled-outcomes"])
+    assert found == training_plans.training_build(spark, small_dir).filter_report().sort("position").collect()
+
+
+def test_a_rule_report_decides_each_rule_once_a_row(spark):
+    rules = [(f"above {n}", F.sqrt("id") > n) for n in (8, 5, 2)]
+    report = rule_report(spark.range(100), rules, "Filtering", "numbers")
+    assert [(r["rows_applied_to"], round(r["pct_of_unfiltered"] * 100)) for r in report.collect()] == [(100, 35), (65, 74), (26, 95)]
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("SQRT") == len(rules)
+    empty = rule_report(spark.range(0), rules, "Filtering", "numbers").collect()
+    assert [(r["rows_applied_to"], r["pct_of_unfiltered"]) for r in empty] == [(0, None)] * len(rules)
