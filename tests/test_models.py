@@ -290,3 +290,10 @@ def test_large_tables_sum_alike_rows_in_parts(spark):
         single, parts = (md.estimator(algorithm, s).fit(x) for x in (assembled, summed))
         assert parts.coefficients[0] == pytest.approx(single.coefficients[0], abs=1e-3)
         assert parts.intercept == pytest.approx(single.intercept, abs=1e-3)
+
+
+def test_the_stored_training_table_has_only_the_columns_that_its_models_read(spark, small_dir):
+    settings = md.ModelSettings(predictors=("month_due",))
+    stored = jobs.training_table(spark, small_dir, settings)
+    assert {"month_due", settings.response, settings.weight_column, "split"} <= set(stored.columns)
+    assert not {"currency", "due_per_month", "amount_inv", "customer_id"} & set(stored.columns)
